@@ -43,13 +43,15 @@ def _order_key():
     return F.struct("ts_ms", "seq")
 
 
-def fold_trips(readings: DataFrame) -> DataFrame:
+def fold_trips(readings: DataFrame, distinct: bool = True) -> DataFrame:
     """The trip aggregate with every fact later jobs need.
 
-    Columns: trip state plus ``last`` (a struct with the last reading's fields)
-    and the measure sums in hundredths.
+    Columns: trip state plus ``last`` (a struct with the last reading's fields).
+    ``distinct=False`` skips the de-duplication for input that is already
+    distinct, such as a de-duplicated stream.
     """
-    r = distinct_readings(readings).withColumn(
+    r = distinct_readings(readings) if distinct else readings
+    r = r.withColumn(
         "_im", hundredths(interval_m(F.col("interval_speed"), F.col("interval_s"))))
     aggs = [
         F.min_by(F.struct("ts_ms", *FIRST_FIELDS), _order_key()).alias("first"),
