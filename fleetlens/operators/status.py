@@ -40,10 +40,16 @@ def trip_status(readings: DataFrame, routes: DataFrame, history: DataFrame,
     (``trip_id, cluster``) are optional model outputs; without them the delay
     and the driver class are 0.
     """
-    t = fold_trips(readings)
-    t = with_route_length(t, routes, "route_id")
     if baselines is None:
         baselines = route_baselines(history)
+    return status_from_trips(fold_trips(readings), routes, baselines, predictions, clusters)
+
+
+def status_from_trips(t: DataFrame, routes: DataFrame, baselines: DataFrame,
+                      predictions: DataFrame | None = None,
+                      clusters: DataFrame | None = None) -> DataFrame:
+    """Status facts for folded trip rows (batch or one micro-batch of updates)."""
+    t = with_route_length(t, routes, "route_id")
     means = baselines.select(F.col("route_id").alias("_brid"), F.col("mean_duration_s").alias("_mean"))
     t = t.join(means, on=F.col("route_id") == F.col("_brid"), how="left").drop("_brid")
     t = t.withColumn("mean_duration_s", F.coalesce(F.col("_mean"), F.lit(DEFAULT_MEAN_DURATION_S))).drop("_mean")

@@ -58,6 +58,7 @@ def fold_trips(readings: DataFrame, distinct: bool = True) -> DataFrame:
         F.max_by(F.struct("ts_ms", *LAST_FIELDS), _order_key()).alias("last"),
         F.count(F.lit(1)).alias("n_readings"),
         F.count(F.when(F.col("arrived") == 1, True)).alias("n_arrivals"),
+        F.max_by(F.col("ts_ms"), F.when(F.col("arrived") == 1, _order_key())).alias("_arrived_ms"),
         F.sum(F.coalesce(F.col("_im"), F.lit(0))).alias("_dist_h"),
     ]
     for m in MEASURES:
@@ -83,6 +84,7 @@ def fold_trips(readings: DataFrame, distinct: bool = True) -> DataFrame:
         hundredths_half_even_int(F.col("_dist_h")).alias("distance_m"),
         "n_readings",
         "n_arrivals",
+        (ms_to_s(F.col("_arrived_ms")) - first_s).alias("label_final_s"),
         "last",
     ]
     return folded.select(*cols)

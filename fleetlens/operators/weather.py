@@ -84,44 +84,51 @@ def grid_cell(lat: Column, lon: Column) -> tuple[Column, Column]:
     return (half_up(lat * CELLS_PER_DEGREE).cast("long"), half_up(lon * CELLS_PER_DEGREE).cast("long"))
 
 
-def weather_enrichment(readings: DataFrame, responses: DataFrame,
+def weather_for_points(points: DataFrame, responses: DataFrame, key: str = "seq",
                        max_age_ms: int = MAX_OBSERVATION_AGE_MS) -> DataFrame:
-    """Weather code for every distinct reading; −1 when no observation applies."""
-    r = readings.select("seq", "lat", "lon", "ts_ms").dropDuplicates(["seq"])
-    placed = r.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("ts_ms").isNotNull())
-    unplaced = r.filter(F.col("lat").isNull() | F.col("lon").isNull() | F.col("ts_ms").isNull())
+    """As-of weather for placed points (``key, lat, lon, ts_ms`` all non-null).
 
+    Returns ``key, response_id, weather_code`` for every point; −1 when no
+    observation of the point's cell lies within ``max_age_ms`` before it.
+    """
     obs = parse_weather(responses, keep=("lat", "lon")).filter("valid")
     ocx, ocy = grid_cell(F.col("lat"), F.col("lon"))
     obs = (obs.select(ocx.alias("cx"), ocy.alias("cy"), (F.col("obs_s") * 1000).alias("t"),
-                   "response_id", "condition_id", "sunrise_s", "sunset_s"))
-    # An observation serves readings of its own hour bucket and of the next one.
+                      "response_id", "condition_id", "sunrise_s", "sunset_s"))
+    # An observation serves points of its own hour bucket and of the next one.
     obs = obs.withColumn("bucket", F.explode(F.array(
         F.floor(F.col("t") / max_age_ms), F.floor(F.col("t") / max_age_ms) + 1)))
     obs_struct = F.struct("t", "response_id", "condition_id", "sunrise_s", "sunset_s")
+    key_type = points.schema[key].dataType
     obs_rows = obs.select("cx", "cy", "bucket", "t", F.lit(0).alias("kind"), "response_id",
-                          F.lit(None).cast("long").alias("seq"), obs_struct.alias("o"))
-
+                          F.lit(None).cast(key_type).alias("_key"), obs_struct.alias("o"))
     rcx, rcy = grid_cell(F.col("lat"), F.col("lon"))
-    read_rows = placed.select(
+    point_rows = points.select(
         rcx.alias("cx"), rcy.alias("cy"), F.floor(F.col("ts_ms") / max_age_ms).alias("bucket"),
         F.col("ts_ms").alias("t"), F.lit(1).alias("kind"),
-        F.lit(None).cast("long").alias("response_id"), "seq",
+        F.lit(None).cast("long").alias("response_id"), F.col(key).alias("_key"),
         F.lit(None).cast(obs_struct_type()).alias("o"))
-
     w = (Window.partitionBy("cx", "cy", "bucket").orderBy("t", "kind", "response_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = obs_rows.unionByName(read_rows)
+    both = obs_rows.unionByName(point_rows)
     carried = both.withColumn("last_obs", F.last("o", ignorenulls=True).over(w)).filter("kind = 1")
     fresh = F.col("last_obs.t") >= F.col("t") - max_age_ms
     code = weather_code(F.col("last_obs.condition_id"), F.col("t"),
                         F.col("last_obs.sunrise_s") * 1000, F.col("last_obs.sunset_s") * 1000)
-    matched = carried.select(
-        "seq",
+    return carried.select(
+        F.col("_key").alias(key),
         F.when(fresh, F.col("last_obs.response_id")).alias("response_id"),
         F.coalesce(F.when(fresh, code), F.lit(-1)).alias("weather_code"))
-    missing = unplaced.select("seq", F.lit(None).cast("long").alias("response_id"),
-                              F.lit(-1).alias("weather_code"))
+
+
+def weather_enrichment(readings: DataFrame, responses: DataFrame,
+                       max_age_ms: int = MAX_OBSERVATION_AGE_MS) -> DataFrame:
+    """Weather code for every distinct reading; −1 when no observation applies."""
+    r = readings.select("seq", "lat", "lon", "ts_ms").dropDuplicates(["seq"])
+    placed_ok = F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("ts_ms").isNotNull()
+    matched = weather_for_points(r.filter(placed_ok), responses, "seq", max_age_ms)
+    missing = r.filter(~placed_ok).select("seq", F.lit(None).cast("long").alias("response_id"),
+                                          F.lit(-1).alias("weather_code"))
     return matched.unionByName(missing)
 
 
