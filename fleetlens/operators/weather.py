@@ -44,11 +44,13 @@ def parse_weather(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     id are invalid and get id −1, −273.15 °C and zero sun times.
     """
     b = F.from_json(F.col("body"), WEATHER_BODY)
-    r = responses.select("response_id", "requested_s", *keep, b.alias("b"))
+    r = responses.select("response_id", "requested_s", "body", *keep, b.alias("b"))
     cur_id = F.try_element_at(F.col("b.weather"), F.lit(1)).getField("id")
     his_id = F.try_element_at(F.col("b.current.weather"), F.lit(1)).getField("id")
-    is_cur = cur_id.isNotNull()
-    is_his = ~is_cur & his_id.isNotNull()
+    # A body that is not a whole JSON object is invalid even if a prefix parses.
+    whole = F.coalesce(F.json_object_keys(F.col("body")).isNotNull(), F.lit(False))
+    is_cur = whole & cur_id.isNotNull()
+    is_his = whole & ~is_cur & his_id.isNotNull()
     valid = is_cur | is_his
 
     def pick(cur: Column, his: Column, invalid) -> Column:

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from fleetlens.plans import fleet, reference_sql, reference_sql_names
+from fleetlens.plans import reference_sql, reference_sql_names
+from fleetlens.plans.catalog import JOBS
 from helpers import assert_same_rows, duck
 from conftest import data_dir
 
-JOBS = {name: getattr(fleet, name) for name in dir(fleet) if not name.startswith("_")}
+
+
+# Distances between 1 Hz fixes are a few metres; the law of cosines evaluates
+# them through acos near 1, where engines agree to about 1e-4 only; an
+# acceleration is a difference of two such speeds.
+TOLERANCE = {"track_kinematics": 1e-2, "downsample_track": 1e-3}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -20,4 +26,4 @@ def test_job_matches_reference_sql(spark, name, folder):
     rows = [tuple(r) for r in df.collect()]
     con = duck(root)
     expected = con.execute(reference_sql(name)).fetchall()
-    assert_same_rows(rows, expected, df.columns)
+    assert_same_rows(rows, expected, df.columns, tol=TOLERANCE.get(name, 1e-6))
