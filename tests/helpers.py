@@ -37,7 +37,8 @@ def normalized_rows(rows):
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same_rows(spark_rows, duck_rows, columns, tol=1e-6):
+def assert_same_rows(spark_rows, duck_rows, columns, tol=1e-6, abs_tol=None):
+    abs_tol = tol if abs_tol is None else abs_tol
     a = normalized_rows(spark_rows)
     b = normalized_rows(duck_rows)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
@@ -45,11 +46,11 @@ def assert_same_rows(spark_rows, duck_rows, columns, tol=1e-6):
     for ra, rb in zip(a, b):
         for c, x, y in zip(columns, ra, rb):
             if isinstance(x, float) and isinstance(y, float):
-                if not math.isclose(x, y, rel_tol=tol, abs_tol=tol):
+                if not math.isclose(x, y, rel_tol=tol, abs_tol=abs_tol):
                     bad.append((c, ra, rb))
                     break
             elif isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
-                if not math.isclose(float(x), float(y), rel_tol=tol, abs_tol=tol):
+                if not math.isclose(float(x), float(y), rel_tol=tol, abs_tol=abs_tol):
                     bad.append((c, ra, rb))
                     break
             elif x != y:

@@ -13,8 +13,9 @@ from conftest import data_dir
 
 # Distances between 1 Hz fixes are a few metres; the law of cosines evaluates
 # them through acos near 1, where engines agree to about 1e-4 only; an
-# acceleration is a difference of two such speeds.
-TOLERANCE = {"track_kinematics": 1e-2, "downsample_track": 1e-3}
+# acceleration is a difference of two such speeds, and steps under a metre
+# are resolved to a few centimetres.
+TOLERANCE = {"track_kinematics": (1e-2, 0.05), "downsample_track": (1e-3, 1e-3)}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -26,4 +27,5 @@ def test_job_matches_reference_sql(spark, name, folder):
     rows = [tuple(r) for r in df.collect()]
     con = duck(root)
     expected = con.execute(reference_sql(name)).fetchall()
-    assert_same_rows(rows, expected, df.columns, tol=TOLERANCE.get(name, 1e-6))
+    rel, absolute = TOLERANCE.get(name, (1e-6, 1e-6))
+    assert_same_rows(rows, expected, df.columns, tol=rel, abs_tol=absolute)
