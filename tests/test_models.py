@@ -34,13 +34,13 @@ def test_style_scores_without_model_are_zero(spark):
 
 
 def test_delay_model_beats_the_mean_on_a_planted_signal(spark):
-    # Made-up history: the delay grows with the elapsed seconds of the snapshot.
+    # Made-up history: slower trips take longer, so the delay falls with the mean speed.
     rows = []
     for t in range(60):
         for b in range(6):
             acc = 300 * b + 7 * t
-            rows.append((f"trip{t}", b, f"truck{t % 5}", f"route{t % 3}", 20000.0, 10.0, 0.1, 0, 0, 0, 1,
-                         acc, f"[{acc * 10}]", "[0]", "[1]", "[0]", 1000 + t * 37))
+            rows.append((f"trip{t}", b, f"truck{t % 5}", f"route{t % 3}", 20000.0, 20.0 - t * 0.2, 0.1, 0, 0, 0,
+                         1, acc, f"[{acc * 10}]", "[0]", "[1]", "[0]", 1000 + t * 37))
     ddl = ("trip_id string, batch_id long, truck_id string, route_id string, mass double, avg_speed double, "
            "avg_acceleration double, last_tyre_tier int, last_engine_tier int, last_condition_tier int, "
            "last_road_type int, acc_sec long, ts_acc_meters string, ts_acc_warn string, ts_brake_warn string, "
