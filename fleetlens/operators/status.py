@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.codes import road_name, truck_type_name
 from fleetlens.functions.numeric import div_half_up, half_up, truncate_long
 from fleetlens.operators.history import DEFAULT_MEAN_DURATION_S, route_baselines
+from fleetlens.operators.joins import join_dimension
 from fleetlens.operators.trips import fold_trips, progress_fraction, with_route_length
 
 # Predicted delays are capped just below this many seconds in the feed.
@@ -75,6 +76,37 @@ def status_from_trips(t: DataFrame, routes: DataFrame, baselines: DataFrame,
     )
 
 
+# Defaults for a trip whose route is unknown, and for a route without a baseline.
+UNKNOWN_ROUTE = {"route_length_m": 100000, "start_name": "Start", "dest_name": "Destination"}
+DEFAULT_BASELINE = {"mean_duration_s": DEFAULT_MEAN_DURATION_S, "mean_speed": 20.0,
+                    "mean_acceleration": 1.0, "mean_consumption": 10.0}
+
+
+def with_route(trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """Left join of the route dimension: length in whole metres and the place names, with defaults."""
+    dim = routes.select(F.col("route_id").alias("_rid"),
+                        half_up(F.col("distance_meters")).cast("long").alias("_len"),
+                        F.col("start_name").alias("_start"), F.col("dest_name").alias("_dest"))
+    j = join_dimension(trips, dim, on=F.col("route_id") == F.col("_rid"))
+    return j.select(
+        *trips.columns,
+        F.coalesce("_len", F.lit(UNKNOWN_ROUTE["route_length_m"]).cast("long")).alias("route_length_m"),
+        F.coalesce("_start", F.lit(UNKNOWN_ROUTE["start_name"])).alias("start_name"),
+        F.coalesce("_dest", F.lit(UNKNOWN_ROUTE["dest_name"])).alias("dest_name"))
+
+
+def with_baseline(trips: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Left join of the route baselines, each missing mean replaced by its default.
+
+    One row per route: adaptive execution broadcasts it once its size is known.
+    """
+    b = baselines.select(F.col("route_id").alias("_brid"),
+                         *[F.col(c).alias(f"_{c}") for c in DEFAULT_BASELINE])
+    j = trips.join(b, on=F.col("route_id") == F.col("_brid"), how="left")
+    return j.select(*trips.columns,
+                    *[F.coalesce(F.col(f"_{c}"), F.lit(v)).alias(c) for c, v in DEFAULT_BASELINE.items()])
+
+
 def latest_per_truck(status: DataFrame) -> DataFrame:
     """One row per truck: latest last reading, then latest departure, then trip id."""
     rows = status.filter(F.col("truck_id").isNotNull())

@@ -188,3 +188,17 @@ def test_trip_state_orders_late_rows_and_ignores_copies(spark):
             reading(2, ts=1000, speed=20.0, interval_speed=10.0), reading(2, ts=1000, speed=20.0, interval_speed=10.0)]
     s = tr.trip_state(readings_df(spark, rows)).first()
     assert (s["n_readings"], s["last_speed"], s["avg_speed"], s["distance_m"], s["duration_s"]) == (3, 30.0, 20.0, 1200, 2)
+
+
+def test_route_and_baseline_defaults(spark):
+    trips = spark.createDataFrame([("t1", "R1"), ("t2", "R9")], "trip_id string, route_id string")
+    routes = spark.createDataFrame([("R1", 1234.5, "A", "B")],
+                                   "route_id string, distance_meters double, start_name string, dest_name string")
+    got = {r["trip_id"]: (r["route_length_m"], r["start_name"], r["dest_name"])
+           for r in st.with_route(trips, routes).collect()}
+    assert got == {"t1": (1235, "A", "B"), "t2": (100000, "Start", "Destination")}
+    base = spark.createDataFrame([("R1", 900.0, None, 0.5, 12.0)],
+                                 "route_id string, mean_duration_s double, mean_speed double, "
+                                 "mean_acceleration double, mean_consumption double")
+    got = {r["trip_id"]: tuple(r[1 + i] for i in range(1, 5)) for r in st.with_baseline(trips, base).collect()}
+    assert got == {"t1": (900.0, 20.0, 0.5, 12.0), "t2": (15000.0, 20.0, 1.0, 10.0)}
