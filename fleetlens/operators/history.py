@@ -183,14 +183,11 @@ def training_sample(history: DataFrame, n: int | None = None, seed: int = 1) ->
 def trip_history_snapshots(readings: DataFrame, routes: DataFrame) -> DataFrame:
     """One snapshot per distinct reading with running trip values and the final label.
 
-    The label is the elapsed seconds at the trip's last arrival reading, put on
-    every row of the trip with a whole-partition window over the same ``trip_id``
-    partitioning, so it needs no extra shuffle.
+    The label is the elapsed seconds at the trip's last arrival reading; it
+    comes with the running values from the per-chunk trip totals, so it is on
+    every row of the trip without a window over the whole trip.
     """
     r = running_trip_values(readings)
-    whole = Window.partitionBy("trip_id")
-    label = F.max_by(F.col("elapsed_s"), F.when(F.col("arrived") == 1, F.struct("ts_ms", "seq"))).over(whole)
-    r = r.withColumn("label_final_s", label)
     r = with_route_length(r, routes, "first_route_id")
     return r.select(
         "trip_id", "seq", "ts_ms", "truck_id", "route_id", "elapsed_s", "distance_m",

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import half_up, ms_to_s
+from fleetlens.operators.sequence import number_rows, time_chunk
 
 ORDER_COLS = ("ts_ms", "seq")
 
@@ -48,24 +49,17 @@ def normalize_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def trip_order() -> Window:
-    return Window.partitionBy("trip_id").orderBy(*ORDER_COLS)
-
-
 def ordered_trip_readings(readings: DataFrame) -> DataFrame:
-    """Distinct placeable readings numbered ``pos`` 1.. within their trip.
+    """Distinct placeable readings numbered ``pos`` 1.. within their trip (plus ``_chunk``).
 
-    Copies of one ``seq`` share trip and time, so they sit next to each other in
-    the trip order and are dropped with ``lag``; numbering reuses the same
-    partitioning and sort, so the whole step costs one shuffle on ``trip_id``.
-    A trip is bounded by a truck's reporting rate over one journey, which keeps
-    every window partition small however large the table grows.
+    Copies of one ``seq`` share trip and time, so they sit next to each other
+    in the trip order and are dropped with ``lag`` inside the trip's hour
+    chunk; the numbering then adds each chunk's offset. Window partitions hold
+    one hour of one trip, however long or hot the trip is.
     """
-    w = trip_order()
-    return (
-        placeable(readings)
-        .withColumn("_prev_seq", F.lag("seq").over(w))
-        .filter(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
-        .drop("_prev_seq")
-        .withColumn("pos", F.row_number().over(w))
-    )
+    r = placeable(readings).withColumn("_chunk", time_chunk(F.col("ts_ms")))
+    w = Window.partitionBy("trip_id", "_chunk").orderBy(*ORDER_COLS)
+    r = (r.withColumn("_prev_seq", F.lag("seq").over(w))
+         .filter(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
+         .drop("_prev_seq"))
+    return number_rows(r, "trip_id", list(ORDER_COLS))

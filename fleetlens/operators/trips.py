@@ -20,6 +20,7 @@ from fleetlens.functions.numeric import (
     ms_to_s,
 )
 from fleetlens.operators.joins import join_dimension
+from fleetlens.operators.sequence import neighbour_values
 from fleetlens.operators.readings import (
     distinct_readings,
     half_up,
@@ -130,7 +131,11 @@ def progress_fraction(distance_m, length_m):
 
 
 def trip_series(readings: DataFrame) -> DataFrame:
-    """Long-form series: one aligned row per trip and reading, ``pos`` from 1."""
+    """Long-form series: one aligned row per trip and reading, ``pos`` from 1.
+
+    Replaces arrays of values per trip: every series stays aligned on ``pos``
+    and a long trip never becomes one huge row.
+    """
     r = ordered_trip_readings(readings)
     return r.select(
         "trip_id", "pos", "ts_ms", "lat", "lon",
@@ -146,28 +151,68 @@ def trip_series(readings: DataFrame) -> DataFrame:
 def running_trip_values(readings: DataFrame) -> DataFrame:
     """Ordered distinct readings with running trip values up to each reading.
 
-    Adds ``first_route_id``, ``elapsed_s``, ``distance_m`` and the running means
-    ``avg_speed``, ``avg_acceleration``, ``avg_consumption`` (as in trip state),
-    all over one window specification so that only one shuffle and sort occur.
+    Adds ``first_route_id``, ``first_truck_id``, ``elapsed_s``, ``distance_m``,
+    the running means ``avg_speed``, ``avg_acceleration``, ``avg_consumption``
+    (as in trip state) and ``last_arrival_ms`` (the trip's last arrival).
+
+    Running totals are the totals of the earlier hour chunks of the trip (one
+    small row per chunk, accumulated by a window over chunks) plus the running
+    totals inside the reading's own chunk, so no window holds a whole trip.
     """
     r = ordered_trip_readings(readings)
-    w = Window.partitionBy("trip_id").orderBy("ts_ms", "seq")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    im = hundredths(interval_m(F.col("interval_speed"), F.col("interval_s")))
-    out = (
-        r.withColumn("first_route_id", F.first("route_id").over(upto))
-        .withColumn("first_truck_id", F.first("truck_id").over(upto))
-        .withColumn("elapsed_s", ms_to_s(F.col("ts_ms")) - ms_to_s(F.first("ts_ms").over(upto)))
-        .withColumn("distance_m", hundredths_half_even_int(F.sum(F.coalesce(im, F.lit(0))).over(upto)))
-    )
+    r = r.withColumn("_im", F.coalesce(hundredths(interval_m(F.col("interval_speed"), F.col("interval_s"))),
+                                       F.lit(0).cast("long")))
     for m in MEASURES:
-        h = hundredths(F.col(m))
-        mean = mean_hundredths_half_up(F.sum(h).over(upto), F.count(h).over(upto))
-        nan_seen = F.max(F.isnan(F.col(m))).over(upto)
-        out = out.withColumn(f"avg_{m}", F.when(nan_seen, F.lit(float("nan"))).otherwise(mean))
+        r = (r.withColumn(f"_{m}_h", hundredths(F.col(m)))
+             .withColumn(f"_{m}_nan", F.isnan(F.col(m)).cast("int")))
+    sums = ["_im"] + [f"_{m}_h" for m in MEASURES]
+    counts = [f"_{m}_h" for m in MEASURES]
+    flags = [f"_{m}_nan" for m in MEASURES]
+
+    chunk_aggs = ([F.sum(c).alias(f"{c}_c") for c in sums]
+                  + [F.count(c).alias(f"{c}_nc") for c in counts]
+                  + [F.max(c).alias(f"{c}_c") for c in flags]
+                  + [F.min_by(F.struct("ts_ms", "route_id", "truck_id"), F.struct("ts_ms", "seq")).alias("_first_c"),
+                     F.max(F.when(F.col("arrived") == 1, F.col("ts_ms"))).alias("_arr_c")])
+    chunks = r.groupBy("trip_id", "_chunk").agg(*chunk_aggs)
+    by_chunk = Window.partitionBy("trip_id").orderBy("_chunk")
+    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = chunks.select(
+        "trip_id", "_chunk",
+        *[F.coalesce(F.sum(f"{c}_c").over(earlier), F.lit(0)).alias(f"{c}_o") for c in sums],
+        *[F.coalesce(F.sum(f"{c}_nc").over(earlier), F.lit(0)).alias(f"{c}_no") for c in counts],
+        *[F.coalesce(F.max(f"{c}_c").over(earlier), F.lit(0)).alias(f"{c}_o") for c in flags],
+        F.first("_first_c").over(whole).alias("_first"),
+        F.max("_arr_c").over(whole).alias("last_arrival_ms"))
+
+    local = Window.partitionBy("trip_id", "_chunk").orderBy("ts_ms", "seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    r = r.select("*", *[F.sum(c).over(local).alias(f"{c}_l") for c in sums],
+                 *[F.count(c).over(local).alias(f"{c}_nl") for c in counts],
+                 *[F.max(c).over(local).alias(f"{c}_l") for c in flags])
+    r = r.join(offsets, on=["trip_id", "_chunk"], how="inner")
+
+    def total(c):
+        return F.col(f"{c}_o") + F.coalesce(F.col(f"{c}_l"), F.lit(0))
+    out = r.select(
+        *readings_columns(r),
+        F.col("_first.route_id").alias("first_route_id"),
+        F.col("_first.truck_id").alias("first_truck_id"),
+        (ms_to_s(F.col("ts_ms")) - ms_to_s(F.col("_first.ts_ms"))).alias("elapsed_s"),
+        hundredths_half_even_int(total("_im")).alias("distance_m"),
+        *[F.when(total(f"_{m}_nan") > 0, F.lit(float("nan")))
+          .otherwise(mean_hundredths_half_up(total(f"_{m}_h"), F.col(f"_{m}_h_no") + F.col(f"_{m}_h_nl")))
+          .alias(f"avg_{m}") for m in MEASURES],
+        (ms_to_s(F.col("last_arrival_ms")) - ms_to_s(F.col("_first.ts_ms"))).alias("label_final_s"))
     return out
 
 
+def readings_columns(df: DataFrame) -> list[str]:
+    """The reading columns of a frame, without helper columns (those starting with ``_``)."""
+    return [c for c in df.columns if not c.startswith("_") and c != "last_arrival_ms"]
+
+
 def reading_progress_series(readings: DataFrame, routes: DataFrame) -> DataFrame:
     """Per reading: seconds since the trip start, cumulative metres, route fraction."""
     r = running_trip_values(readings).select(
@@ -193,7 +238,10 @@ def publishable_trips(readings: DataFrame) -> DataFrame:
 
 def speed_moving_average(readings: DataFrame) -> DataFrame:
     """Mean of the non-null rounded speeds of the three previous readings."""
-    r = ordered_trip_readings(readings)
-    w = Window.partitionBy("trip_id").orderBy("ts_ms", "seq").rowsBetween(-3, -1)
-    speed = half_up(F.col("speed"), 2)
-    return r.select("trip_id", "pos", F.avg(speed).over(w).alias("prev3_speed"))
+    r = ordered_trip_readings(readings).select(
+        "trip_id", "pos", half_up(F.col("speed"), 2).alias("speed2"))
+    r = neighbour_values(r, "trip_id", prev={"speed2": 3})
+    prev = [F.col(f"prev{i}_speed2") for i in (1, 2, 3)]
+    n = sum((p.isNotNull().cast("int") for p in prev), F.lit(0))
+    total = sum((F.coalesce(p, F.lit(0.0)) for p in prev), F.lit(0.0))
+    return r.select("trip_id", "pos", F.when(n > 0, total / n).alias("prev3_speed"))
