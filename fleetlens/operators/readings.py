@@ -49,17 +49,24 @@ def normalize_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def ordered_trip_readings(readings: DataFrame) -> DataFrame:
-    """Distinct placeable readings numbered ``pos`` 1.. within their trip (plus ``_chunk``).
+def chunked_distinct_readings(readings: DataFrame) -> DataFrame:
+    """Distinct placeable readings with their trip's hour chunk ``_chunk``.
 
     Copies of one ``seq`` share trip and time, so they sit next to each other
-    in the trip order and are dropped with ``lag`` inside the trip's hour
-    chunk; the numbering then adds each chunk's offset. Window partitions hold
-    one hour of one trip, however long or hot the trip is.
+    in the trip order and are dropped with ``lag`` inside the trip's hour chunk.
     """
     r = placeable(readings).withColumn("_chunk", time_chunk(F.col("ts_ms")))
     w = Window.partitionBy("trip_id", "_chunk").orderBy(*ORDER_COLS)
-    r = (r.withColumn("_prev_seq", F.lag("seq").over(w))
-         .filter(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
-         .drop("_prev_seq"))
-    return number_rows(r, "trip_id", list(ORDER_COLS))
+    return (r.withColumn("_prev_seq", F.lag("seq").over(w))
+            .filter(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
+            .drop("_prev_seq"))
+
+
+def ordered_trip_readings(readings: DataFrame) -> DataFrame:
+    """Distinct placeable readings numbered ``pos`` 1.. within their trip (plus ``_chunk``).
+
+    Numbering adds each hour chunk's offset to the row number inside the chunk,
+    so window partitions hold one hour of one trip, however long or hot the
+    trip is.
+    """
+    return number_rows(chunked_distinct_readings(readings), "trip_id", list(ORDER_COLS))

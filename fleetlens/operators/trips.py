@@ -22,6 +22,7 @@ from fleetlens.functions.numeric import (
 from fleetlens.operators.joins import join_dimension
 from fleetlens.operators.sequence import neighbour_values
 from fleetlens.operators.readings import (
+    chunked_distinct_readings,
     distinct_readings,
     half_up,
     interval_m,
@@ -92,7 +93,7 @@ def fold_trips(readings: DataFrame, distinct: bool = True) -> DataFrame:
 
 
 def trip_state(readings: DataFrame) -> DataFrame:
-    """One current row per trip (the contract columns of the trip-state table)."""
+    """One current row per trip: the columns of the trip-state table."""
     t = fold_trips(readings)
     return t.select(
         "trip_id", "truck_id", "route_id", "plate", "mass", "first_s", "last_s", "duration_s",
@@ -159,7 +160,7 @@ def running_trip_values(readings: DataFrame) -> DataFrame:
     small row per chunk, accumulated by a window over chunks) plus the running
     totals inside the reading's own chunk, so no window holds a whole trip.
     """
-    r = ordered_trip_readings(readings)
+    r = chunked_distinct_readings(readings)
     r = r.withColumn("_im", F.coalesce(hundredths(interval_m(F.col("interval_speed"), F.col("interval_s"))),
                                        F.lit(0).cast("long")))
     for m in MEASURES:
@@ -172,7 +173,8 @@ def running_trip_values(readings: DataFrame) -> DataFrame:
     chunk_aggs = ([F.sum(c).alias(f"{c}_c") for c in sums]
                   + [F.count(c).alias(f"{c}_nc") for c in counts]
                   + [F.max(c).alias(f"{c}_c") for c in flags]
-                  + [F.min_by(F.struct("ts_ms", "route_id", "truck_id"), F.struct("ts_ms", "seq")).alias("_first_c"),
+                  + [F.count(F.lit(1)).alias("_rows_c"),
+                     F.min_by(F.struct("ts_ms", "route_id", "truck_id"), F.struct("ts_ms", "seq")).alias("_first_c"),
                      F.max(F.when(F.col("arrived") == 1, F.col("ts_ms"))).alias("_arr_c")])
     chunks = r.groupBy("trip_id", "_chunk").agg(*chunk_aggs)
     by_chunk = Window.partitionBy("trip_id").orderBy("_chunk")
@@ -183,12 +185,15 @@ def running_trip_values(readings: DataFrame) -> DataFrame:
         *[F.coalesce(F.sum(f"{c}_c").over(earlier), F.lit(0)).alias(f"{c}_o") for c in sums],
         *[F.coalesce(F.sum(f"{c}_nc").over(earlier), F.lit(0)).alias(f"{c}_no") for c in counts],
         *[F.coalesce(F.max(f"{c}_c").over(earlier), F.lit(0)).alias(f"{c}_o") for c in flags],
+        F.coalesce(F.sum("_rows_c").over(earlier), F.lit(0)).alias("_rows_o"),
         F.first("_first_c").over(whole).alias("_first"),
         F.max("_arr_c").over(whole).alias("last_arrival_ms"))
 
     local = Window.partitionBy("trip_id", "_chunk").orderBy("ts_ms", "seq").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    r = r.select("*", *[F.sum(c).over(local).alias(f"{c}_l") for c in sums],
+    r = r.select("*", F.row_number().over(Window.partitionBy("trip_id", "_chunk").orderBy("ts_ms", "seq"))
+                 .alias("_local"),
+                 *[F.sum(c).over(local).alias(f"{c}_l") for c in sums],
                  *[F.count(c).over(local).alias(f"{c}_nl") for c in counts],
                  *[F.max(c).over(local).alias(f"{c}_l") for c in flags])
     r = r.join(offsets, on=["trip_id", "_chunk"], how="inner")
@@ -197,6 +202,7 @@ def running_trip_values(readings: DataFrame) -> DataFrame:
         return F.col(f"{c}_o") + F.coalesce(F.col(f"{c}_l"), F.lit(0))
     out = r.select(
         *readings_columns(r),
+        (F.col("_rows_o") + F.col("_local")).cast("int").alias("pos"),
         F.col("_first.route_id").alias("first_route_id"),
         F.col("_first.truck_id").alias("first_truck_id"),
         (ms_to_s(F.col("ts_ms")) - ms_to_s(F.col("_first.ts_ms"))).alias("elapsed_s"),
