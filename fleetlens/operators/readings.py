@@ -52,14 +52,11 @@ def normalize_readings(readings: DataFrame) -> DataFrame:
 def chunked_distinct_readings(readings: DataFrame) -> DataFrame:
     """Distinct placeable readings with their trip's hour chunk ``_chunk``.
 
-    Copies of one ``seq`` share trip and time, so they sit next to each other
-    in the trip order and are dropped with ``lag`` inside the trip's hour chunk.
+    Copies are removed by the ``seq`` de-duplication, which combines map-side,
+    so even a reading delivered a great many times is reduced before any
+    shuffle and before the per-chunk windows.
     """
-    r = placeable(readings).withColumn("_chunk", time_chunk(F.col("ts_ms")))
-    w = Window.partitionBy("trip_id", "_chunk").orderBy(*ORDER_COLS)
-    return (r.withColumn("_prev_seq", F.lag("seq").over(w))
-            .filter(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
-            .drop("_prev_seq"))
+    return distinct_readings(readings).withColumn("_chunk", time_chunk(F.col("ts_ms")))
 
 
 def ordered_trip_readings(readings: DataFrame) -> DataFrame:
