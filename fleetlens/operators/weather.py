@@ -2,8 +2,8 @@
 
 The join is an as-of join: each reading takes the newest observation of its
 0.5° grid cell that is not after the reading and at most an hour old. It is
-computed by sorting observations and readings together inside (cell, hour)
-partitions and carrying the last observation forward, so no reading is ever
+computed by sorting observations and readings together inside (cell, time
+slot) partitions and carrying the last observation forward, so no reading is ever
 paired with more than one observation and no pair set is materialised.
 """
 
@@ -19,6 +19,8 @@ from fleetlens.functions.numeric import half_up
 KELVIN_OFFSET = 273.15
 # Observations older than this are not used for a reading, in milliseconds.
 MAX_OBSERVATION_AGE_MS = 3600 * 1000
+# Time slot of the as-of join partitions, in milliseconds.
+OBSERVATION_SLOT_MS = 300_000
 # Grid cells per degree (0.5° cells).
 CELLS_PER_DEGREE = 2
 
@@ -87,7 +89,7 @@ def grid_cell(lat: Column, lon: Column) -> tuple[Column, Column]:
 
 
 def weather_for_points(points: DataFrame, responses: DataFrame, key: str = "seq",
-                       max_age_ms: int = MAX_OBSERVATION_AGE_MS) -> DataFrame:
+                       max_age_ms: int = MAX_OBSERVATION_AGE_MS, slot_ms: int = OBSERVATION_SLOT_MS) -> DataFrame:
     """As-of weather for placed points (``key, lat, lon, ts_ms`` all non-null).
 
     Returns ``key, response_id, weather_code`` for every point; −1 when no
@@ -97,16 +99,18 @@ def weather_for_points(points: DataFrame, responses: DataFrame, key: str = "seq"
     ocx, ocy = grid_cell(F.col("lat"), F.col("lon"))
     obs = (obs.select(ocx.alias("cx"), ocy.alias("cy"), (F.col("obs_s") * 1000).alias("t"),
                       "response_id", "condition_id", "sunrise_s", "sunset_s"))
-    # An observation serves points of its own hour bucket and of the next one.
-    obs = obs.withColumn("bucket", F.explode(F.array(
-        F.floor(F.col("t") / max_age_ms), F.floor(F.col("t") / max_age_ms) + 1)))
+    # An observation serves the points of every time slot it can reach within
+    # max_age_ms, so each (cell, slot) partition holds all it needs and stays
+    # as small as one cell's readings over one slot.
+    obs = obs.withColumn("bucket", F.explode(F.sequence(
+        F.floor(F.col("t") / slot_ms), F.floor((F.col("t") + max_age_ms) / slot_ms))))
     obs_struct = F.struct("t", "response_id", "condition_id", "sunrise_s", "sunset_s")
     key_type = points.schema[key].dataType
     obs_rows = obs.select("cx", "cy", "bucket", "t", F.lit(0).alias("kind"), "response_id",
                           F.lit(None).cast(key_type).alias("_key"), obs_struct.alias("o"))
     rcx, rcy = grid_cell(F.col("lat"), F.col("lon"))
     point_rows = points.select(
-        rcx.alias("cx"), rcy.alias("cy"), F.floor(F.col("ts_ms") / max_age_ms).alias("bucket"),
+        rcx.alias("cx"), rcy.alias("cy"), F.floor(F.col("ts_ms") / slot_ms).alias("bucket"),
         F.col("ts_ms").alias("t"), F.lit(1).alias("kind"),
         F.lit(None).cast("long").alias("response_id"), F.col(key).alias("_key"),
         F.lit(None).cast(obs_struct_type()).alias("o"))
