@@ -170,6 +170,17 @@ def running_trip_values(readings: DataFrame) -> DataFrame:
     counts = [f"_{m}_h" for m in MEASURES]
     flags = [f"_{m}_nan" for m in MEASURES]
 
+    # Running totals inside each (trip, hour) chunk. The chunk totals below come
+    # from the same distinct readings; the de-duplication shuffle is shared
+    # (reused by adaptive execution) and the chunk totals combine map-side.
+    local = Window.partitionBy("trip_id", "_chunk").orderBy("ts_ms", "seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    r = r.select("*", F.row_number().over(Window.partitionBy("trip_id", "_chunk").orderBy("ts_ms", "seq"))
+                 .alias("_local"),
+                 *[F.sum(c).over(local).alias(f"{c}_l") for c in sums],
+                 *[F.count(c).over(local).alias(f"{c}_nl") for c in counts],
+                 *[F.max(c).over(local).alias(f"{c}_l") for c in flags])
+
     chunk_aggs = ([F.sum(c).alias(f"{c}_c") for c in sums]
                   + [F.count(c).alias(f"{c}_nc") for c in counts]
                   + [F.max(c).alias(f"{c}_c") for c in flags]
@@ -189,13 +200,6 @@ def running_trip_values(readings: DataFrame) -> DataFrame:
         F.first("_first_c").over(whole).alias("_first"),
         F.max("_arr_c").over(whole).alias("last_arrival_ms"))
 
-    local = Window.partitionBy("trip_id", "_chunk").orderBy("ts_ms", "seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    r = r.select("*", F.row_number().over(Window.partitionBy("trip_id", "_chunk").orderBy("ts_ms", "seq"))
-                 .alias("_local"),
-                 *[F.sum(c).over(local).alias(f"{c}_l") for c in sums],
-                 *[F.count(c).over(local).alias(f"{c}_nl") for c in counts],
-                 *[F.max(c).over(local).alias(f"{c}_l") for c in flags])
     r = r.join(offsets, on=["trip_id", "_chunk"], how="inner")
 
     def total(c):
