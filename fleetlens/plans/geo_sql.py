@@ -404,7 +404,36 @@ SELECT s.trip_id, s.batch_id, ti.truck_index, s.mass, ri.route_index, s.avg_spee
 FROM s LEFT JOIN ti ON ti.truck_id = s.truck_id LEFT JOIN ri ON ri.route_id = s.route_id
 LEFT JOIN base b ON b.route_id = s.route_id"""
 
+def _json_list(col: str, typ: str) -> str:
+    return f"(CASE WHEN coalesce(json_valid(lower({col})), false) THEN TRY_CAST(CAST(lower({col}) AS JSON) AS {typ}[]) END)"
+
+
+SEQUENCE_FEATURES = f"""
+WITH s AS (
+  SELECT * FROM trip_snapshots WHERE label_final_acc_sec IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY trip_id, batch_id ORDER BY snapshot_ts) = 1
+),
+p AS (
+  SELECT trip_id, batch_id, {_json_list('ts_incident', 'BOOLEAN')} AS i, {_json_list('ts_acc_sec', 'DOUBLE')} AS sec,
+    {_json_list('ts_acc_meters', 'DOUBLE')} AS m
+  FROM s
+),
+k AS (
+  SELECT trip_id, batch_id, list_transform(i, lambda x: CASE WHEN x THEN 1.0 WHEN NOT x THEN 0.0 END) AS i, sec, m
+  FROM p
+  WHERE i IS NOT NULL AND sec IS NOT NULL AND m IS NOT NULL AND len(i) = len(sec) AND len(sec) = len(m)
+),
+c AS (
+  SELECT trip_id, batch_id, greatest(len(i) - 100, 0) AS skip, least(len(i), 100) AS n, i, sec, m FROM k
+)
+SELECT trip_id, batch_id, CAST(step AS INTEGER) AS step,
+  CASE WHEN step <= n THEN i[skip + step] ELSE 0.0 END AS incident,
+  CASE WHEN step <= n THEN sec[skip + step] ELSE 0.0 END AS seconds,
+  CASE WHEN step <= n THEN m[skip + step] ELSE 0.0 END AS metres
+FROM c, range(1, 101) AS r(step)"""
+
 BY_JOB = {
+    "sequence_features": SEQUENCE_FEATURES,
     "condition_tiers": CONDITION_TIERS,
     "specific_consumption": SPECIFIC_CONSUMPTION,
     "expected_consumption": EXPECTED_CONSUMPTION,
