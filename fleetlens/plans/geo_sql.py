@@ -432,7 +432,21 @@ SELECT trip_id, batch_id, CAST(step AS INTEGER) AS step,
   CASE WHEN step <= n THEN m[skip + step] ELSE 0.0 END AS metres
 FROM c, range(1, 101) AS r(step)"""
 
+APPENDED_INCIDENTS = """
+WITH d AS (SELECT * FROM incidents QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY created_ts) = 1),
+ex AS (SELECT incident_id, fleet_id, speed, active, reported FROM d WHERE fleet_id IS NOT NULL),
+nw AS (
+  SELECT md5(concat_ws('|', 'sim-harbour', to_json(start.coordinates), to_json("end".coordinates))) AS incident_id,
+    'sim-harbour' AS fleet_id, coalesce(speed, 1.0) AS speed, coalesce(active, true) AS active,
+    coalesce(reported, true) AS reported
+  FROM d WHERE fleet_id IS NULL
+)
+SELECT * FROM ex
+UNION ALL
+SELECT DISTINCT * FROM nw WHERE incident_id NOT IN (SELECT incident_id FROM ex)"""
+
 BY_JOB = {
+    "append_incidents": APPENDED_INCIDENTS,
     "sequence_features": SEQUENCE_FEATURES,
     "condition_tiers": CONDITION_TIERS,
     "specific_consumption": SPECIFIC_CONSUMPTION,
