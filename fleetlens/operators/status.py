@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.codes import road_name, truck_type_name
 from fleetlens.functions.numeric import div_half_up, half_up, truncate_long
-from fleetlens.operators.history import DEFAULT_MEAN_DURATION_S, route_baselines
+from fleetlens.operators.history import (
+    DEFAULT_MEAN_ACCELERATION,
+    DEFAULT_MEAN_CONSUMPTION,
+    DEFAULT_MEAN_DURATION_S,
+    DEFAULT_MEAN_SPEED,
+    route_baselines,
+)
 from fleetlens.operators.joins import join_dimension
 from fleetlens.operators.trips import fold_trips, progress_fraction, with_route_length
 
@@ -78,8 +84,8 @@ def status_from_trips(t: DataFrame, routes: DataFrame, baselines: DataFrame,
 
 # Defaults for a trip whose route is unknown, and for a route without a baseline.
 UNKNOWN_ROUTE = {"route_length_m": 100000, "start_name": "Start", "dest_name": "Destination"}
-DEFAULT_BASELINE = {"mean_duration_s": DEFAULT_MEAN_DURATION_S, "mean_speed": 20.0,
-                    "mean_acceleration": 1.0, "mean_consumption": 10.0}
+DEFAULT_BASELINE = {"mean_duration_s": DEFAULT_MEAN_DURATION_S, "mean_speed": DEFAULT_MEAN_SPEED,
+                    "mean_acceleration": DEFAULT_MEAN_ACCELERATION, "mean_consumption": DEFAULT_MEAN_CONSUMPTION}
 
 
 def with_route(trips: DataFrame, routes: DataFrame) -> DataFrame:

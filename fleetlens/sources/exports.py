@@ -86,13 +86,6 @@ def read_trip_history_text(spark: SparkSession, path: str, schema: T.StructType)
 
 # ---- flat telemetry extract --------------------------------------------------
 
-EXTRACT_COLUMNS = (
-    "stream_info", "seq", "truck_id", "plate", "route_id", "trip_id", "mass", "consumption", "ts_ms",
-    "lat", "lon", "speed", "acceleration", "debug_info", "year", "surface", "cw", "incident",
-    "road_type", "truck_type", "warning_info", "speed_tier", "brake_tier", "acceleration_tier",
-)
-
-
 def telemetry_extract(readings: DataFrame, trucks: DataFrame) -> DataFrame:
     """Distinct readings with the truck's body, measures at 2 dp and three section markers."""
     r = readings.dropDuplicates(["seq"]).drop("truck_type")
