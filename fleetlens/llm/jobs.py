@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, line_dedup, packing, quality_rules, simhash_dedup, token_files
+from fleetlens.llm import bpe, language_model, line_dedup, packing, quality_rules, simhash_dedup, token_files, top_k
 from fleetlens.llm.text import written
 from fleetlens.session import run_dir
 from fleetlens.tables import read_table
@@ -60,3 +60,20 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     marks = written(simhash_dedup.fingerprints(read_table(spark, folder, "documents")), "document-fingerprints")
     return marks.join(simhash_dedup.near_groups(marks), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector, in steps of 1/256."""
+    rows = read_table(spark, folder, "embeddings").where(top_k.usable(F.col("embedding"))).select(
+        F.col("vec_id").cast("long").alias("vec_id"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return top_k.top_k(rows.where(F.col("vec_id") % 50 == 0), rows, k=5)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from six sevenths of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = language_model.score_texts(docs, ~held_out)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
