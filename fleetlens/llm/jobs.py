@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, language_model, line_dedup, packing, quality_rules, simhash_dedup, token_files, top_k
+from fleetlens.llm import (
+    bpe, language_model, license_scan, line_dedup, packing, quality_rules, secret_scan, simhash_dedup, token_files, top_k,
+)
 from fleetlens.llm.text import written
 from fleetlens.session import run_dir
 from fleetlens.tables import read_table
@@ -47,7 +49,7 @@ def document_encoding(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier place has, and which lines went."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return line_dedup.remove_lines(docs, line_dedup.repeated_lines(docs))
+    return line_dedup.remove_lines(docs, line_dedup.repeated_lines(docs), mark="removed")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +79,13 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = language_model.score_texts(docs, ~held_out)
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every secret found in the documents, by document and word number."""
+    return secret_scan.scan(read_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice found in the documents."""
+    return license_scan.find_licenses(read_table(spark, folder, "documents"), license_scan.notices(spark))

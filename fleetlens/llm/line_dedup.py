@@ -13,10 +13,10 @@ they get the same lines removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.text import SPACE_CHARS, positions, written
+from fleetlens.llm.text import SPACE_CHARS, let, positions, written
 
 WINDOW = 3
 
@@ -24,12 +24,14 @@ WINDOW = 3
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``removed``: the ascending numbers of the lines to remove, for documents that have any."""
     lines = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE_CHARS)))
-    at = lambda i: F.get("_lines", i)
-    windows = (docs.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), lines.alias("_lines"))
-               .select("_key", F.posexplode(F.transform(
-                   positions(F.size("_lines") - (WINDOW - 1)),
-                   lambda i: F.when(F.concat(*(at(i + j) for j in range(WINDOW))) != "",
-                                    F.xxhash64(*(at(i + j) for j in range(WINDOW)))))).alias("at", "window"))
+
+    def windows_of(found: Column) -> Column:
+        own = lambda i: [F.get(found, i + j) for j in range(WINDOW)]
+        return F.transform(positions(F.size(found) - (WINDOW - 1)),
+                           lambda i: F.when(F.concat(*own(i)) != "", F.xxhash64(*own(i))))
+
+    windows = (docs.where(F.col(key).isNotNull())
+               .select(F.col(key).alias("_key"), F.posexplode_outer(let(lines, windows_of)).alias("at", "window"))
                .where(F.col("window").isNotNull()))
     windows = written(windows, "line-windows")
     first = written(windows.groupBy("window").agg(F.min(F.struct("_key", "at")).alias("first"), F.count("*").alias("n"))
@@ -40,12 +42,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     return later.groupBy("_key").agg(F.sort_array(covered).alias("removed")).withColumnRenamed("_key", key)
 
 
-def remove_lines(docs: DataFrame, removed: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the listed lines cut from ``text``, and ``removed`` (null where nothing was)."""
+def remove_lines(docs: DataFrame, removed: DataFrame, key: str = "doc_id", text: str = "text",
+                 mark: str | None = None) -> DataFrame:
+    """``docs`` with the listed lines cut from ``text``; ``mark`` names a new column for their numbers."""
     lines = F.split(text, "\n")
-    kept = F.transform(F.array_except(positions(F.size(lines)), "_removed"), lambda i: F.get("_lines", i))
+    kept = let(lines, lambda found: F.transform(
+        F.array_except(positions(F.size(found)), "_removed"), lambda i: F.get(found, i)))
     marks = removed.select(F.col(key).alias("_key"), F.col("removed").alias("_removed"))
-    return (docs.join(marks, F.col(key) == F.col("_key"), "left")
-            .withColumn("_lines", F.when(F.col("_removed").isNotNull(), lines))
-            .withColumn(text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
-            .withColumn("removed", F.col("_removed")).drop("_key", "_lines", "_removed"))
+    out = (docs.join(marks, F.col(key) == F.col("_key"), "left")
+           .withColumn(text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))))
+    return (out.withColumn(mark, F.col("_removed")) if mark else out).drop("_key", "_removed")
