@@ -27,7 +27,7 @@ NUMERIC_FEATURES = (
 FEATURE_ORDER = ("truck_index", "mass", "route_index", "avg_speed", "avg_acceleration", "meters",
                  "acc_sec", "tyre_tier", "engine_tier", "condition_tier", "road_type", "acc_tier",
                  "brake_tier", "speed_tier")
-GBT_DEFAULTS = {"maxDepth": 5, "maxIter": 100, "stepSize": 0.01}
+GBT_DEFAULTS = {"maxDepth": 5, "maxIter": 100, "stepSize": 0.01, "maxBins": 64, "minInstancesPerNode": 1}
 
 
 def frequency_index(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -77,7 +77,7 @@ def delay_pipeline(params: dict | None = None) -> Pipeline:
     assembler = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol="delay_s", predictionCol="prediction",
                        maxDepth=p["maxDepth"], maxIter=p["maxIter"], stepSize=p["stepSize"],
-                       seed=SEED, maxBins=64)
+                       seed=SEED, maxBins=p["maxBins"], minInstancesPerNode=p["minInstancesPerNode"])
     return Pipeline(stages=[*idx, imputer, assembler, gbt])
 
 
@@ -93,6 +93,9 @@ def train_delay_model(history: DataFrame, params: dict | None = None, n_folds: i
     """
     rows = delay_feature_rows(history).filter(F.col("delay_s").isNotNull())
     rows = _as_double_inputs(rows).withColumn("fold", trip_fold(F.col("trip_id"), n_folds)).persist()
+    ids = rows.agg(F.count_distinct("truck_id"), F.count_distinct("route_id")).first()
+    # A tree needs a bin for every id, one for unseen ids and one for null.
+    params = {**(params or {}), "maxBins": max(64, *(n + 2 for n in ids))}
     try:
         preds = None
         for f in range(n_folds):

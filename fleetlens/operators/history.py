@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.json_text import is_whole_json
 from fleetlens.functions.numeric import half_up, hundredths, mean_hundredths_half_up, ms_to_s
 from fleetlens.operators.readings import distinct_readings
 from fleetlens.operators.trips import (
@@ -135,7 +136,7 @@ def last_element(text: Column, element_type: str) -> Column:
     """
     parsed = F.from_json(F.lower(text), f"array<{element_type}>")
     return (F.when(text.isNull() | (text == ""), F.lit(None).cast(element_type))
-            .when(parsed.isNull(), F.lit(0).cast(element_type))
+            .when(parsed.isNull() | ~is_whole_json(F.lower(text)), F.lit(0).cast(element_type))
             .otherwise(F.try_element_at(parsed, F.lit(-1))))
 
 

@@ -22,6 +22,7 @@ from fleetlens.operators.history import (
 )
 from fleetlens.operators.joins import join_dimension
 from fleetlens.operators.trips import fold_trips, progress_fraction, with_route_length
+from fleetlens.tables import written
 
 # Predicted delays are capped just below this many seconds in the feed.
 DELAY_CAP_S = 4400
@@ -333,7 +334,10 @@ def fleet_display(status_rows: DataFrame, tz: str = "Europe/Berlin") -> DataFram
     delay_text = F.when(m > 0, F.concat(F.lit("+"), m.cast("string"))).otherwise(m.cast("string"))
 
     def clock(epoch_s: Column) -> Column:
-        return F.date_format(F.from_utc_timestamp(F.timestamp_seconds(epoch_s), tz), "H:mm")
+        # Without a time zone of its own, the value does not depend on the session's.
+        utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=epoch_s)
+        local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
+        return F.concat(F.hour(local).cast("string"), F.lit(":"), F.lpad(F.minute(local).cast("string"), 2, "0"))
     return status_rows.select(
         "truck_id",
         half_up(F.col("last.speed") * 3.6, 1).alias("speed_kmh"),
@@ -343,13 +347,16 @@ def fleet_display(status_rows: DataFrame, tz: str = "Europe/Berlin") -> DataFram
         clock(F.col("arrival_s")).alias("arrival_clock"))
 
 
-def global_rank(df: DataFrame, order: list[Column], partitions: int = 8) -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column]) -> DataFrame:
     """Exact 1-based rank in ``order`` without moving all rows into one task.
 
     Rows are range-partitioned on the sort key, each range ranks its own rows,
-    and a per-range count (one row per range) gives the offsets.
+    and a per-range count (one row per range) gives the offsets. The ranges are
+    cut from a sample, so they are written once: ranges cut again for the counts
+    could lie elsewhere.
     """
-    ranged = df.repartitionByRange(partitions, *order).withColumn("_p", F.spark_partition_id())
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = written(df.repartitionByRange(partitions, *order).withColumn("_p", F.spark_partition_id()), "ranked-rows")
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_p").orderBy(*order)))
     sizes = local.groupBy("_p").agg(F.max("_local").alias("_n"))
     offsets = sizes.select("_p", (F.sum("_n").over(Window.orderBy("_p")) - F.col("_n")).alias("_off"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens.functions.json_text import is_whole_json
 from fleetlens.functions.codes import weather_code
 from fleetlens.functions.numeric import half_up
 
@@ -50,7 +51,7 @@ def parse_weather(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     cur_id = F.try_element_at(F.col("b.weather"), F.lit(1)).getField("id")
     his_id = F.try_element_at(F.col("b.current.weather"), F.lit(1)).getField("id")
     # A body that is not a whole JSON object is invalid even if a prefix parses.
-    whole = F.coalesce(F.json_object_keys(F.col("body")).isNotNull(), F.lit(False))
+    whole = is_whole_json(F.col("body")) & F.json_object_keys(F.col("body")).isNotNull()
     is_cur = whole & cur_id.isNotNull()
     is_his = whole & ~is_cur & his_id.isNotNull()
     valid = is_cur | is_his

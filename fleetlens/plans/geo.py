@@ -102,8 +102,10 @@ def latest_artifacts(spark: SparkSession, root: str) -> DataFrame:
 def incident_reports(spark: SparkSession, root: str) -> DataFrame:
     """Report windows as of the newest incident in the table."""
     incidents = Tables(spark, root).incidents
-    newest = incidents.agg(F.max("created_ts").alias("t")).first()["t"]
-    as_of = newest if newest is not None else dt.datetime.now(dt.timezone.utc)
+    # Collected as a number: a collected timestamp would take the local time zone.
+    newest = incidents.agg(F.max(F.unix_micros("created_ts")).alias("t")).first()["t"]
+    as_of = (dt.datetime.now(dt.timezone.utc) if newest is None
+             else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=newest))
     return inc.incident_reports(incidents, as_of)
 
 

@@ -7,7 +7,11 @@ scan, so callers select only what they need.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from fleetlens.session import run_dir
 
 FLEET_TABLES = (
     "readings", "telemetry_messages", "trucks", "routes", "places", "legs",
@@ -24,6 +28,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, empty if nothing was written there yet.
+
+    Any other fault, such as an unreachable store, is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` saved as Parquet in a new folder of the shared work folder and read back."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, root).readings`` scans readings.parquet."""
 
