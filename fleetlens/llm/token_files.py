@@ -61,7 +61,10 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray,
         held[slot(chosen)[::-1]], rank[slot(chosen)[::-1]] = chosen[::-1], np.arange(len(chosen), dtype=np.int32)[::-1]
         at = slot(pairs)
         place = np.where(held[at] == pairs, rank[at], none)
-        here = np.flatnonzero((place < none) & (place < np.r_[none, place[:-1]]) & (place <= np.r_[place[1:], none]))
+        here = np.flatnonzero((place < none) & (place <= np.r_[none, place[:-1]]) & (place <= np.r_[place[1:], none]))
+        # Neighbours can both be left only in runs of one id: every other one is replaced.
+        begins = np.r_[True, np.diff(here) > 1]
+        here = here[(here - here[begins][np.cumsum(begins) - 1]) % 2 == 0]
         used, symbol = np.unique(place[here], return_inverse=True)
         rules.append(np.stack([chosen[used] >> np.uint32(16), chosen[used] & np.uint32(SYMBOLS - 1)], axis=1))
         spans[free:free + len(used)] = spans[rules[-1]].sum(axis=1)
