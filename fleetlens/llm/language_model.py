@@ -15,7 +15,8 @@ rows of (token, context, document) and deals them out by token. Frequent tokens,
 at most ``1 / HEAD`` by their share, are dealt by token and context, and their
 counts are sent to all tasks. A shard then holds every occurrence of its pairs:
 it builds its part of the trie from the training documents, scores the pairs of
-all documents with it, and returns one sum per document.
+all documents with it, and returns sums per document, packed into a row for each
+group of documents. A last step adds them up.
 
 Null texts count as empty and consist of the end token. Rows with the same key,
 null included, are scored as one document.
@@ -39,7 +40,8 @@ from fleetlens.llm.text import written
 MIX = 0.2
 CONTEXTS = 1 << 20
 HEAD = 1 / (1 << 17)
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
+ROWS = 2000  # texts that a task holds as numbers at a time
 STEPS = 2048  # quantisation steps per decade of probability
 
 
@@ -112,17 +114,22 @@ def _tokens(text: bytes | None) -> list[int]:
 END = xxhash.xxh64_intdigest(b"")
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(at, ROWS) for at in range(0, batch.num_rows, ROWS))
+
+
 def _prepared(docs: DataFrame, learn, key: str, text: str) -> DataFrame:
-    return docs.select(F.col(key).alias("key"), F.coalesce(learn, F.lit(True)).alias("learn"),
+    return docs.select(F.col(key).cast("string").alias("key"), F.coalesce(learn, F.lit(True)).alias("learn"),
                        F.col(text).cast("string").cast("binary").alias("text"))
 
 
 def count_tokens(rows: DataFrame) -> DataFrame:
     """``token`` (hash) and ``n`` over the training rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             found = [np.array(_tokens(t.as_py()), dtype=np.uint64) for t in batch.column(0)]
-            token, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.empty(0, np.uint64), [])
+            token, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n, pa.int64())], ["token", "n"])
 
     return rows.where("learn").select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
@@ -138,13 +145,13 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
     counts = written(count_tokens(rows), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     size = total + distinct + 1
-    frequent = counts.where(F.col("n") >= max(1, total * HEAD)).orderBy("token").toPandas()
-    order = np.argsort(frequent["token"].to_numpy(dtype=np.int64).view(np.uint64))
-    classes = counts.groupBy(F.col("token").bitwiseAND(F.lit(CONTEXTS - 1)).alias("c")).agg(F.sum("n").alias("n")).toPandas()
+    frequent = counts.where(F.col("n") >= max(1, total * HEAD)).toArrow()
+    names = frequent["token"].to_numpy().view(np.uint64)
+    order = np.argsort(names)
+    classes = counts.groupBy(F.col("token").bitwiseAND(F.lit(CONTEXTS - 1)).alias("c")).agg(F.sum("n").alias("n")).toArrow()
     context_counts = np.zeros(CONTEXTS, dtype=np.int64)
-    context_counts[classes["c"].to_numpy(dtype=np.int64)] = classes["n"]
-    known = spark.sparkContext.broadcast((
-        frequent["token"].to_numpy(dtype=np.int64).view(np.uint64)[order], frequent["n"].to_numpy(dtype=np.int64)[order], context_counts))
+    context_counts[classes["c"].to_numpy()] = classes["n"].to_numpy()
+    known = spark.sparkContext.broadcast((names[order], frequent["n"].to_numpy()[order], context_counts))
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // SHARD_TOKENS))
 
     def head(token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,9 +163,7 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
         return names[at] == token, n[at]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches):
             found = [np.array(_tokens(t.as_py()), dtype=np.uint64) for t in batch.column(2)]
             doc = np.repeat(np.arange(len(found)), [len(f) for f in found])
             token = np.concatenate(found)
@@ -211,16 +216,30 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
         trie = Trie(token[seen], context[seen], np.log10(back[seen] + MIX * together[seen] / before[seen]))
         value = trie.log_probabilities(token, context, np.log10(back))
         total_by = lambda weights: np.bincount(doc, weights=weights, minlength=starts[-1])
-        return pd.DataFrame({
-            "key": np.concatenate(frame["keys"].to_list()), "n_tokens": total_by(times).astype(np.int64),
-            "n_known": total_by(times * (alone > 0)[pair]).astype(np.int64),
-            "base": total_by(times * np.log10(alone + 1)[pair]), "score": total_by(times * value[pair])})
-
-    kind = rows.schema["key"].dataType.simpleString()
-    dealt = rows.mapInArrow(deal, f"shard int, keys array<{kind}>, learn binary, tokens binary, runs binary, "
+        keys = np.concatenate(frame["keys"].to_list())
+        group = pd.util.hash_array(keys, categorize=False) % np.uint64(max(1, shards // 4))
+        order = np.argsort(group, kind="stable")
+        cuts = np.flatnonzero(np.diff(group[order])) + 1
+        packed = {"keys": np.split(keys[order], cuts)}
+        for name, weights in (("n_tokens", times), ("n_known", times * (alone > 0)[pair]),
+                              ("base", times * np.log10(alone + 1)[pair]), ("score", times * value[pair])):
+            kind = "<f8" if name in ("base", "score") else "<u4"
+            packed[name] = [part.tobytes() for part in np.split(total_by(weights)[order].astype(kind), cuts)]
+        return pd.DataFrame({"part": group[order][np.r_[0, cuts]].astype(np.int32), **packed})
+
+    def add_up(frame: pd.DataFrame) -> pd.DataFrame:
+        at, keys = pd.factorize(np.concatenate(frame["keys"].to_list()), use_na_sentinel=False)
+        out = {"key": pd.Series(keys, dtype=object)}
+        for name in ("n_tokens", "n_known", "base", "score"):
+            kind = "<f8" if name in ("base", "score") else "<u4"
+            out[name] = np.bincount(at, weights=np.frombuffer(b"".join(frame[name]), dtype=kind))
+        return pd.DataFrame(out).astype({"n_tokens": "int64", "n_known": "int64"})
+
+    dealt = rows.mapInArrow(deal, "shard int, keys array<string>, learn binary, tokens binary, runs binary, "
                                   "contexts binary, docs binary, times binary")
-    sums = dealt.groupBy("shard").applyInPandas(score, f"key {kind}, n_tokens long, n_known long, base double, score double")
-    return sums.groupBy("key").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.sum("base") - F.sum("n_tokens") * math.log10(size)).alias("base_score"), F.sum("score").alias("score")
-    ).withColumnRenamed("key", key)
+    sums = dealt.groupBy("shard").applyInPandas(
+        score, "part int, keys array<string>, n_tokens binary, n_known binary, base binary, score binary")
+    added = sums.groupBy("part").applyInPandas(add_up, "key string, n_tokens long, n_known long, base double, score double")
+    return added.select(
+        F.col("key").cast(docs.schema[key].dataType).alias(key), "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * math.log10(size)).alias("base_score"), "score")
