@@ -40,7 +40,7 @@ from fleetlens.llm.text import written
 MIX = 0.2
 CONTEXTS = 1 << 20
 HEAD = 1 / (1 << 17)
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 4_000_000
 ROWS = 2000  # texts that a task holds as numbers at a time
 STEPS = 2048  # quantisation steps per decade of probability
 
@@ -120,7 +120,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _prepared(docs: DataFrame, learn, key: str, text: str) -> DataFrame:
-    return docs.select(F.col(key).cast("string").alias("key"), F.coalesce(learn, F.lit(True)).alias("learn"),
+    return docs.select(F.xxhash64(F.col(key)).alias("key"), F.coalesce(learn, F.lit(True)).alias("learn"),
                        F.col(text).cast("string").cast("binary").alias("text"))
 
 
@@ -217,7 +217,7 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
         value = trie.log_probabilities(token, context, np.log10(back))
         total_by = lambda weights: np.bincount(doc, weights=weights, minlength=starts[-1])
         keys = np.concatenate(frame["keys"].to_list())
-        group = pd.util.hash_array(keys, categorize=False) % np.uint64(max(1, shards // 4))
+        group = keys.view(np.uint64) % np.uint64(max(1, shards // 4))
         order = np.argsort(group, kind="stable")
         cuts = np.flatnonzero(np.diff(group[order])) + 1
         packed = {"keys": np.split(keys[order], cuts)}
@@ -228,18 +228,19 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
         return pd.DataFrame({"part": group[order][np.r_[0, cuts]].astype(np.int32), **packed})
 
     def add_up(frame: pd.DataFrame) -> pd.DataFrame:
-        at, keys = pd.factorize(np.concatenate(frame["keys"].to_list()), use_na_sentinel=False)
-        out = {"key": pd.Series(keys, dtype=object)}
+        at, keys = pd.factorize(np.concatenate(frame["keys"].to_list()))
+        out = {"key": keys}
         for name in ("n_tokens", "n_known", "base", "score"):
             kind = "<f8" if name in ("base", "score") else "<u4"
             out[name] = np.bincount(at, weights=np.frombuffer(b"".join(frame[name]), dtype=kind))
         return pd.DataFrame(out).astype({"n_tokens": "int64", "n_known": "int64"})
 
-    dealt = rows.mapInArrow(deal, "shard int, keys array<string>, learn binary, tokens binary, runs binary, "
+    dealt = rows.mapInArrow(deal, "shard int, keys array<long>, learn binary, tokens binary, runs binary, "
                                   "contexts binary, docs binary, times binary")
     sums = dealt.groupBy("shard").applyInPandas(
-        score, "part int, keys array<string>, n_tokens binary, n_known binary, base binary, score binary")
-    added = sums.groupBy("part").applyInPandas(add_up, "key string, n_tokens long, n_known long, base double, score double")
-    return added.select(
-        F.col("key").cast(docs.schema[key].dataType).alias(key), "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"),
+        score, "part int, keys array<long>, n_tokens binary, n_known binary, base binary, score binary")
+    added = sums.groupBy("part").applyInPandas(add_up, "key long, n_tokens long, n_known long, base double, score double")
+    names = docs.select(F.col(key).alias("_name")).distinct().withColumn("key", F.xxhash64("_name"))
+    return names.join(added, "key").select(
+        F.col("_name").alias(key), "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * math.log10(size)).alias("base_score"), "score")
