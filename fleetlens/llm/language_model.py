@@ -16,7 +16,9 @@ at most ``1 / HEAD`` by their share, are dealt by token and context, and their
 counts are sent to all tasks. A shard then holds every occurrence of its pairs:
 it builds its part of the trie from the training documents, scores the pairs of
 all documents with it, and returns sums per document, packed into a row for each
-group of documents. A last step adds them up.
+group of documents. A last step adds them up. Sums that rest on frequent tokens
+alone are taken before the texts are dealt out. All sums are whole numbers of
+small steps, and columns of numbers travel compressed, to keep the shuffles small.
 
 Null texts count as empty and consist of the end token. Rows with the same key,
 null included, are scored as one document.
@@ -43,6 +45,19 @@ HEAD = 1 / (1 << 17)
 SHARD_TOKENS = 4_000_000
 ROWS = 2000  # texts that a task holds as numbers at a time
 STEPS = 2048  # quantisation steps per decade of probability
+FINE_STEPS = 1 << 30  # the same for the token's own frequency, which is to be as good as exact
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers compressed with their bytes of equal weight side by side, so that unused high bytes cost nothing."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return values.size.to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(octets: bytes, kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = pa.decompress(octets[8:], int.from_bytes(octets[:8], "little") * width, codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
 class EliasFano:
@@ -70,6 +85,10 @@ class EliasFano:
         return out.view("<u8").ravel() | (high << np.uint64(8 * self.low_bytes) if self.low_bytes < 8 else high)
 
 
+def fine_steps(count: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(count + 1) * FINE_STEPS)
+
+
 def quantised(log_probability: np.ndarray) -> np.ndarray:
     return np.minimum(np.rint(-log_probability * STEPS), 65535).astype(np.uint16)
 
@@ -112,6 +131,7 @@ def _tokens(text: bytes | None) -> list[int]:
 
 
 END = xxhash.xxh64_intdigest(b"")
+DEALT = ["keys", "learn", "sums", "tokens", "runs", "contexts", "docs", "times"]
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +188,11 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
             doc = np.repeat(np.arange(len(found)), [len(f) for f in found])
             token = np.concatenate(found)
             context = np.r_[np.uint64(END), token[:-1]] & np.uint64(CONTEXTS - 1)
-            mixed = token + np.where(head(token)[0], context * np.uint64(0x9E3779B97F4A7C15), np.uint64(0))
+            frequent, everywhere = head(token)
+            # Tokens, frequent tokens and their frequencies; a document's sums leave with the first row that has it.
+            sums = np.stack([np.bincount(doc, weights=w) for w in (
+                np.ones(len(doc)), frequent, frequent * fine_steps(everywhere))]).astype("<i8")
+            mixed = token + np.where(frequent, context * np.uint64(0x9E3779B97F4A7C15), np.uint64(0))
             shard = (((mixed ^ (mixed >> np.uint64(29))) >> np.uint64(3)) % np.uint64(shards)).astype(np.int64)
             order = np.lexsort((doc, context, token, shard))
             token, context, doc, shard = token[order], context[order].astype("<u4"), doc[order], shard[order]
@@ -176,30 +200,28 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
                                          | (doc[1:] != doc[:-1]) | (shard[1:] != shard[:-1])])
             times = np.diff(np.r_[first, len(token)])
             token, context, doc, shard = token[first], context[first], doc[first], shard[first]
-            keys, learned = batch.column(0), batch.column(1).to_numpy(zero_copy_only=False)
+            keys, learned = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
             edges = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1], True])
             out = []
             for a, b in zip(edges[:-1], edges[1:]):
                 docs, at = np.unique(doc[a:b], return_inverse=True)
                 runs = np.flatnonzero(np.r_[True, token[a + 1:b] != token[a:b - 1]])
-                out.append((int(shard[a]), keys.take(pa.array(docs)), learned[docs].tobytes(), token[a:b][runs].tobytes(),
-                            np.diff(np.r_[runs, b - a]).astype("<u4").tobytes(), context[a:b].tobytes(),
-                            at.astype("<u2" if len(found) <= 65536 else "<u4").tobytes(), times[a:b].astype("<u4").tobytes()))
-            columns = list(zip(*out))
-            offsets = np.r_[0, np.cumsum([len(k) for k in columns[1]])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int32()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.concat_arrays(columns[1]))]
-                + [pa.array(c, pa.binary()) for c in columns[2:]],
-                ["shard", "keys", "learn", "tokens", "runs", "contexts", "docs", "times"])
+                out.append((int(shard[a]), *map(packed, (
+                    keys[docs], learned[docs], sums[:, docs], np.diff(token[a:b][runs], prepend=np.uint64(0)),
+                    np.diff(np.r_[runs, b - a]).astype("<u4"), context[a:b], at.astype("<u4"), times[a:b].astype("<u4")))))
+                sums[:, docs] = 0
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], schema=pa.schema(
+                [("shard", pa.int64())] + [(name, pa.binary()) for name in DEALT]))
 
     def score(frame: pd.DataFrame) -> pd.DataFrame:
-        joined = lambda column, kind: np.frombuffer(b"".join(frame[column]), dtype=kind)
-        lengths = frame["contexts"].map(len).to_numpy() // 4
-        wide = [np.frombuffer(d, dtype="<u2" if len(d) == 2 * n else "<u4") for d, n in zip(frame["docs"], lengths)]
-        starts = np.cumsum([0, *frame["keys"].map(len)])
-        doc = np.concatenate([w.astype(np.int64) + s for w, s in zip(wide, starts)])
-        token, context = np.repeat(joined("tokens", "<u8"), joined("runs", "<u4")), joined("contexts", "<u4").astype(np.uint64)
-        times, learned = joined("times", "<u4").astype(np.int64), joined("learn", np.bool_)[doc]
+        joined = lambda column, kind: np.concatenate([unpacked(c, kind) for c in frame[column]])
+        keys = [unpacked(k, "<u8") for k in frame["keys"]]
+        starts, keys = np.cumsum([0, *map(len, keys)]), np.concatenate(keys)
+        doc = np.concatenate([unpacked(d, "<u4") + s for d, s in zip(frame["docs"], starts)])
+        sums = np.concatenate([unpacked(s, "<i8").reshape(3, -1) for s in frame["sums"]], axis=1)
+        token = np.concatenate([np.cumsum(unpacked(t, "<u8")) for t in frame["tokens"]])
+        token, context = np.repeat(token, joined("runs", "<u4")), joined("contexts", "<u4").astype(np.uint64)
+        times, learned = joined("times", "<u4").astype(np.int64), joined("learn", "?")[doc]
         order = np.lexsort((context, token))
         token, context, doc, times, learned = token[order], context[order], doc[order], times[order], learned[order]
         new_token = np.r_[True, token[1:] != token[:-1]]
@@ -215,30 +237,25 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
         seen = together > 0
         trie = Trie(token[seen], context[seen], np.log10(back[seen] + MIX * together[seen] / before[seen]))
         value = trie.log_probabilities(token, context, np.log10(back))
-        total_by = lambda weights: np.bincount(doc, weights=weights, minlength=starts[-1])
-        keys = np.concatenate(frame["keys"].to_list())
-        group = keys.view(np.uint64) % np.uint64(max(1, shards // 4))
+        total_by = lambda weights: np.bincount(doc, weights=times * weights[pair], minlength=len(keys)).astype("<i8")
+        sums = np.stack([sums[0], sums[1] + total_by(~frequent & (alone > 0)),
+                         sums[2] + total_by(~frequent * fine_steps(alone)), total_by(np.rint(-value * STEPS))])
+        group = keys % np.uint64(max(1, shards // 4))
         order = np.argsort(group, kind="stable")
         cuts = np.flatnonzero(np.diff(group[order])) + 1
-        packed = {"keys": np.split(keys[order], cuts)}
-        for name, weights in (("n_tokens", times), ("n_known", times * (alone > 0)[pair]),
-                              ("base", times * np.log10(alone + 1)[pair]), ("score", times * value[pair])):
-            kind = "<f8" if name in ("base", "score") else "<u4"
-            packed[name] = [part.tobytes() for part in np.split(total_by(weights)[order].astype(kind), cuts)]
-        return pd.DataFrame({"part": group[order][np.r_[0, cuts]].astype(np.int32), **packed})
+        return pd.DataFrame({"part": group[order][np.r_[0, cuts]].astype(np.int32),
+                             "keys": [*map(packed, np.split(keys[order], cuts))],
+                             "sums": [*map(packed, np.split(sums[:, order], cuts, axis=1))]})
 
     def add_up(frame: pd.DataFrame) -> pd.DataFrame:
-        at, keys = pd.factorize(np.concatenate(frame["keys"].to_list()))
-        out = {"key": keys}
-        for name in ("n_tokens", "n_known", "base", "score"):
-            kind = "<f8" if name in ("base", "score") else "<u4"
-            out[name] = np.bincount(at, weights=np.frombuffer(b"".join(frame[name]), dtype=kind))
-        return pd.DataFrame(out).astype({"n_tokens": "int64", "n_known": "int64"})
-
-    dealt = rows.mapInArrow(deal, "shard int, keys array<long>, learn binary, tokens binary, runs binary, "
-                                  "contexts binary, docs binary, times binary")
-    sums = dealt.groupBy("shard").applyInPandas(
-        score, "part int, keys array<long>, n_tokens binary, n_known binary, base binary, score binary")
+        at, keys = pd.factorize(np.concatenate([unpacked(k, "<i8") for k in frame["keys"]]))
+        sums = np.concatenate([unpacked(s, "<i8").reshape(4, -1) for s in frame["sums"]], axis=1)
+        n_tokens, n_known, base, score = (np.bincount(at, weights=row) for row in sums)
+        return pd.DataFrame({"key": keys, "n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64),
+                             "base": base / FINE_STEPS, "score": -score / STEPS})
+
+    dealt = rows.mapInArrow(deal, "shard long, " + ", ".join(f"{name} binary" for name in DEALT))
+    sums = dealt.groupBy("shard").applyInPandas(score, "part int, keys binary, sums binary")
     added = sums.groupBy("part").applyInPandas(add_up, "key long, n_tokens long, n_known long, base double, score double")
     names = docs.select(F.col(key).alias("_name")).distinct().withColumn("key", F.xxhash64("_name"))
     return names.join(added, "key").select(

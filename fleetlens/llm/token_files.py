@@ -19,16 +19,21 @@ document id stay separate and lie next to each other; null ids come first.
 from __future__ import annotations
 
 import os
+import string
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, pre_tokenizers
 
 BLOCK = 2_000_000
 SYMBOLS = 1 << 16
+SYMBOL_CHARS = string.punctuation.encode()
 LEAST_COUNT = 8
 ROUND = 16
 REMEMBERED = 600_000
@@ -110,17 +115,27 @@ class WordIds(dict):
 
     def __init__(self, tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.byte_characters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u2").tobytes()
+        return array("H", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def word(self, text: str) -> bytes:
+        """A word in lower case. Letters in normal form are one piece, which the library's model can take directly."""
+        if not (text.isalpha() and (text.isascii() or text == text.lower() and is_normalized("NFC", text))):
+            return self.encode(text)
+        if not text.isascii():
+            text = self.byte_characters.pre_tokenize_str(text)[0][0]
+        return array("H", [piece.id for piece in self.model.tokenize(text)]).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        # A full stop or comma after a letter is a piece of its own.
-        if len(word) > 1 and word[-1] in b",." and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
+        # Symbols after a letter or digit are a piece of their own.
+        bare = word.rstrip(SYMBOL_CHARS)
+        if 0 < len(bare) < len(word) and (bare[-1:].isalnum() or bare.decode("utf-8", "replace")[-1].isalpha()):
+            ids = self[bare] + self[word[len(bare):]]
         else:
-            ids = self.encode(word.decode("utf-8", "replace"))
+            ids = self.word(word.decode("utf-8", "replace"))
         if len(self) >= REMEMBERED:
             self.clear()
         self[word] = ids
@@ -145,8 +160,6 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 1,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         tokenizer = Tokenizer.from_str(model.value)
         known, first = WordIds(tokenizer), tokenizer.get_vocab_size(with_added_tokens=True)
         shard, block, ids, held, size = TaskContext.get().partitionId(), 0, [], [], 0
