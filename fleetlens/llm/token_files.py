@@ -49,7 +49,7 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray,
     frequent one. Where two of them overlap, the more frequent one is replaced.
     """
     seq, rules, spans = ids.astype(np.uint32), [], np.ones(SYMBOLS, dtype=np.uint32)
-    free, slots, none = first_rule, 1 << 17, np.int32(SYMBOLS)
+    free, slots = first_rule, 1 << 17
     while len(seq) > 1 and free < SYMBOLS:
         pairs = (seq[:-1] << np.uint32(16)) | seq[1:]
         ordered = np.sort(pairs)
@@ -62,15 +62,21 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray,
         chosen = ordered[edges[often]]
         # A small hash table finds the chosen pairs; of two in one slot, the rarer waits for the next round.
         slot = lambda p: (p * np.uint32(0x9E3779B1)) >> np.uint32(15)
-        held, rank = np.zeros(slots, dtype=np.uint32), np.full(slots, none, dtype=np.int32)
+        held, rank = np.zeros(slots, dtype=np.uint32), np.zeros(slots, dtype=np.int32)
+        held[0] = 1  # an empty slot must not match the pair of two zeros
         held[slot(chosen)[::-1]], rank[slot(chosen)[::-1]] = chosen[::-1], np.arange(len(chosen), dtype=np.int32)[::-1]
         at = slot(pairs)
-        place = np.where(held[at] == pairs, rank[at], none)
-        here = np.flatnonzero((place < none) & (place <= np.r_[none, place[:-1]]) & (place <= np.r_[place[1:], none]))
+        here = np.flatnonzero(held[at] == pairs)
+        place = rank[at[here]]
+        apart = np.diff(here) > 1
+        first = np.r_[True, apart | (place[1:] <= place[:-1])] & np.r_[apart | (place[:-1] <= place[1:]), True]
+        here, place = here[first], place[first]
         # Neighbours can both be left only in runs of one id: every other one is replaced.
         begins = np.r_[True, np.diff(here) > 1]
-        here = here[(here - here[begins][np.cumsum(begins) - 1]) % 2 == 0]
-        used, symbol = np.unique(place[here], return_inverse=True)
+        other = (here - here[begins][np.cumsum(begins) - 1]) % 2 == 0
+        here, place = here[other], place[other]
+        present = np.bincount(place, minlength=len(chosen)) > 0
+        used, symbol = np.flatnonzero(present), (np.cumsum(present) - 1)[place]
         rules.append(np.stack([chosen[used] >> np.uint32(16), chosen[used] & np.uint32(SYMBOLS - 1)], axis=1))
         spans[free:free + len(used)] = spans[rules[-1]].sum(axis=1)
         seq[here] = free + symbol
