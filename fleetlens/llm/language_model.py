@@ -85,6 +85,13 @@ class EliasFano:
         return out.view("<u8").ravel() | (high << np.uint64(8 * self.low_bytes) if self.low_bytes < 8 else high)
 
 
+def rises(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Differences between neighbours in runs of ascending values; the values themselves at the runs' ``starts``."""
+    out = np.diff(values, prepend=values[:1])
+    out[starts] = values[starts]
+    return out
+
+
 def fine_steps(count: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(count + 1) * FINE_STEPS)
 
@@ -184,6 +191,7 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
+            batch = batch.sort_by("key")  # ascending keys take less room
             found = [np.array(_tokens(t.as_py()), dtype=np.uint64) for t in batch.column(2)]
             doc = np.repeat(np.arange(len(found)), [len(f) for f in found])
             token = np.concatenate(found)
@@ -200,27 +208,30 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
                                          | (doc[1:] != doc[:-1]) | (shard[1:] != shard[:-1])])
             times = np.diff(np.r_[first, len(token)])
             token, context, doc, shard = token[first], context[first], doc[first], shard[first]
-            keys, learned = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+            keys, learned = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy(zero_copy_only=False)
             edges = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1], True])
             out = []
             for a, b in zip(edges[:-1], edges[1:]):
                 docs, at = np.unique(doc[a:b], return_inverse=True)
                 runs = np.flatnonzero(np.r_[True, token[a + 1:b] != token[a:b - 1]])
                 out.append((int(shard[a]), *map(packed, (
-                    keys[docs], learned[docs], sums[:, docs], np.diff(token[a:b][runs], prepend=np.uint64(0)),
-                    np.diff(np.r_[runs, b - a]).astype("<u4"), context[a:b], at.astype("<u4"), times[a:b].astype("<u4")))))
+                    rises(keys[docs], [0]), learned[docs], sums[:, docs], rises(token[a:b][runs], [0]),
+                    np.diff(np.r_[runs, b - a]).astype("<u4"), rises(context[a:b], runs), at.astype("<u4"), times[a:b].astype("<u4")))))
                 sums[:, docs] = 0
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], schema=pa.schema(
                 [("shard", pa.int64())] + [(name, pa.binary()) for name in DEALT]))
 
     def score(frame: pd.DataFrame) -> pd.DataFrame:
         joined = lambda column, kind: np.concatenate([unpacked(c, kind) for c in frame[column]])
-        keys = [unpacked(k, "<u8") for k in frame["keys"]]
+        keys = [np.cumsum(unpacked(k, "<u8")) for k in frame["keys"]]
         starts, keys = np.cumsum([0, *map(len, keys)]), np.concatenate(keys)
         doc = np.concatenate([unpacked(d, "<u4") + s for d, s in zip(frame["docs"], starts)])
         sums = np.concatenate([unpacked(s, "<i8").reshape(3, -1) for s in frame["sums"]], axis=1)
         token = np.concatenate([np.cumsum(unpacked(t, "<u8")) for t in frame["tokens"]])
-        token, context = np.repeat(token, joined("runs", "<u4")), joined("contexts", "<u4").astype(np.uint64)
+        runs = joined("runs", "<u4").astype(np.int64)
+        token, context = np.repeat(token, runs), np.cumsum(joined("contexts", "<u4"), dtype=np.uint64)
+        begins = np.cumsum(runs) - runs
+        context -= np.repeat(np.r_[np.uint64(0), context][begins], runs)
         times, learned = joined("times", "<u4").astype(np.int64), joined("learn", "?")[doc]
         order = np.lexsort((context, token))
         token, context, doc, times, learned = token[order], context[order], doc[order], times[order], learned[order]
@@ -241,14 +252,14 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
         sums = np.stack([sums[0], sums[1] + total_by(~frequent & (alone > 0)),
                          sums[2] + total_by(~frequent * fine_steps(alone)), total_by(np.rint(-value * STEPS))])
         group = keys % np.uint64(max(1, shards // 4))
-        order = np.argsort(group, kind="stable")
+        order = np.lexsort((keys, group))
         cuts = np.flatnonzero(np.diff(group[order])) + 1
         return pd.DataFrame({"part": group[order][np.r_[0, cuts]].astype(np.int32),
-                             "keys": [*map(packed, np.split(keys[order], cuts))],
+                             "keys": [packed(rises(part, [0])) for part in np.split(keys[order], cuts)],
                              "sums": [*map(packed, np.split(sums[:, order], cuts, axis=1))]})
 
     def add_up(frame: pd.DataFrame) -> pd.DataFrame:
-        at, keys = pd.factorize(np.concatenate([unpacked(k, "<i8") for k in frame["keys"]]))
+        at, keys = pd.factorize(np.concatenate([np.cumsum(unpacked(k, "<u8")) for k in frame["keys"]]).view(np.int64))
         sums = np.concatenate([unpacked(s, "<i8").reshape(4, -1) for s in frame["sums"]], axis=1)
         n_tokens, n_known, base, score = (np.bincount(at, weights=row) for row in sums)
         return pd.DataFrame({"key": keys, "n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64),
