@@ -138,7 +138,7 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         # Symbols after a letter or digit are a piece of their own.
         bare = word.rstrip(SYMBOL_CHARS)
-        if 0 < len(bare) < len(word) and (bare[-1:].isalnum() or bare.decode("utf-8", "replace")[-1].isalpha()):
+        if 0 < len(bare) < len(word) and (bare[-1:].isalnum() or bare.decode("utf-8", "replace").lower()[-1].isalpha()):
             ids = self[bare] + self[word[len(bare):]]
         else:
             ids = self.word(word.decode("utf-8", "replace"))

@@ -274,3 +274,12 @@ def test_pipeline_keeps_document_columns_and_clean_documents(spark, docs, tmp_pa
     kept = {r.doc_id for r in table.select("doc_id").collect()}
     assert {*range(40)} <= kept and 49 not in kept
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()} >= {*range(40)}
+
+
+def test_words_encode_as_whole_texts_do():
+    # Made-up texts: capitals that lower-case to several characters, marks, digits and runs of symbols.
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    known = token_files.WordIds(tokenizer)
+    for text in ("İ, İ' x", "Ünder$$$ é,. é!", "it's 'twas a-b 42.", "中… 中…, ǅ² σς.", ""):
+        ids = np.frombuffer(known.text(text.encode()), dtype="<u2").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
