@@ -87,6 +87,30 @@ def delay_labels(history: DataFrame, baselines: DataFrame | None = None) -> Data
         label.alias("label"), (-label).alias("delay_s"))
 
 
+def forecast_errors(trips: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Per route, how far the arrivals forecast at departure were off, over all arrived trips.
+
+    ``trips`` are folded trips. Each is forecast with its route's mean duration in
+    the newest version of ``baselines`` that was published by its departure, or the
+    default duration where that version has none. A positive error means late.
+    The versions, one per publication, are listed first; trips and baselines then
+    meet in one join on version and route.
+    """
+    versions = [r.version for r in baselines.select("version").distinct().collect()]
+    published = F.array(*(F.struct(F.unix_seconds(F.to_timestamp(F.lit(v + "Z"), "yyyy-MM-dd_HH-mmX")).alias("s"),
+                                   F.lit(v).alias("version")) for v in versions))
+    newest = (F.array_max(F.filter(published, lambda v: v["s"] <= F.col("first_s")))["version"] if versions
+              else F.lit(None).cast("string"))
+    arrived = (trips.filter((F.col("last.arrived_text") == "arr_true") & F.col("route_id").isNotNull())
+               .select("route_id", "duration_s", newest.alias("version")))
+    means = baselines.dropDuplicates(["version", "route_id"]).select("version", "route_id", "mean_duration_s")
+    mean = F.col("mean_duration_s")
+    error = F.col("duration_s") - F.coalesce(mean, F.lit(DEFAULT_MEAN_DURATION_S)).cast("long")
+    return arrived.join(means, ["version", "route_id"], "left").groupBy("route_id").agg(
+        F.count(F.lit(1)).alias("n_trips"), F.count(F.when(mean.isNull(), True)).alias("n_default"),
+        F.avg(error).alias("mean_error_s"), F.avg(F.abs(error)).alias("mean_abs_error_s"))
+
+
 def labelled_snapshots(history: DataFrame, trip_ids: DataFrame | list | None = None) -> DataFrame:
     """Snapshots that carry a label, optionally only for the listed trips.
 

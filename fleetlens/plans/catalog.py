@@ -14,6 +14,7 @@ JOBS = {
     "publishable_trips": fleet.publishable_trips,
     "speed_moving_average": fleet.speed_moving_average,
     "arrival_estimates": fleet.arrival_estimates,
+    "arrival_forecast_errors": fleet.arrival_forecast_errors,
     "decode_codes": fleet.decode_codes,
     "service_schedule": fleet.service_schedule,
     "consumption_status": fleet.consumption_status,

@@ -54,6 +54,12 @@ def arrival_estimates(spark: SparkSession, root: str) -> DataFrame:
     return st.arrival_estimates(tr.fold_trips(t.readings), hist.route_baselines(t.trip_snapshots))
 
 
+def arrival_forecast_errors(spark: SparkSession, root: str) -> DataFrame:
+    """How far the arrival times forecast at departure were off, per route."""
+    t = Tables(spark, root)
+    return hist.forecast_errors(tr.fold_trips(t.readings), t.published_baselines)
+
+
 def decode_codes(spark: SparkSession, root: str) -> DataFrame:
     return st.decode_codes(tr.fold_trips(Tables(spark, root).readings))
 

@@ -238,6 +238,21 @@ SELECT t.trip_id, t.first_s, coalesce(b.mean_duration_s, 15000.0) AS mean_durati
   t.first_s + trunc(coalesce(b.mean_duration_s, 15000.0))::BIGINT AS arrival_s, CAST(0 AS BIGINT) AS delay_s
 FROM trips t LEFT JOIN base b ON b.route_id = t.route_id"""
 
+ARRIVAL_FORECAST_ERRORS = "WITH " + TRIPS + """,
+arrived AS (
+  SELECT trip_id, route_id, duration_s,
+    (SELECT max(version) FROM published_baselines WHERE epoch(strptime(version, '%Y-%m-%d_%H-%M')) <= first_s) AS version
+  FROM trips WHERE l_arrived_text = 'arr_true' AND route_id IS NOT NULL
+),
+errors AS (
+  SELECT a.route_id, b.mean_duration_s, duration_s - CAST(trunc(coalesce(b.mean_duration_s, 15000)) AS BIGINT) AS error_s
+  FROM arrived a LEFT JOIN (SELECT DISTINCT version, route_id, mean_duration_s FROM published_baselines) b
+    ON a.version = b.version AND a.route_id = b.route_id
+)
+SELECT route_id, count(*) AS n_trips, count(*) FILTER (WHERE mean_duration_s IS NULL) AS n_default,
+  avg(error_s) AS mean_error_s, avg(abs(error_s)) AS mean_abs_error_s
+FROM errors GROUP BY route_id"""
+
 DECODED_CODES = "WITH " + TRIPS + """
 SELECT trip_id,
   CASE l.last_road_type WHEN 0 THEN 'URBAN' WHEN 1 THEN 'INTERURBAN' WHEN 2 THEN 'HIGHWAY'
@@ -391,6 +406,7 @@ BY_JOB = {
     "trip_history_snapshots": TRIP_HISTORY_SNAPSHOTS,
     "arrived_trips": ARRIVED_TRIPS,
     "publishable_trips": PUBLISHABLE_TRIPS,
+    "arrival_forecast_errors": ARRIVAL_FORECAST_ERRORS,
     "speed_moving_average": SPEED_MOVING_AVERAGE,
     "arrival_labels": ARRIVAL_LABELS,
     "arrival_estimates": ARRIVAL_ESTIMATES,

@@ -11,9 +11,9 @@ from fleetlens.plans.fleet_sql import ORDERED_READINGS, _last, hu
 
 
 def _sphere(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    cos = (f"cos(radians({lat1})) * cos(radians({lat2})) * cos(radians({lon2} - {lon1})) "
-           f"+ sin(radians({lat1})) * sin(radians({lat2}))")
-    return f"(6378137.0 * acos(greatest(-1.0, least(1.0, {cos}))))"
+    square = (f"pow(sin(radians({lat2} - {lat1}) / 2), 2) "
+              f"+ cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)")
+    return f"(CASE WHEN {square} IS NOT NULL THEN 2 * 6378137.0 * asin(sqrt(least(1.0, {square}))) END)"
 
 
 def _tier(col: str, bad: float, normal: float) -> str:

@@ -16,6 +16,7 @@ from fleetlens.session import run_dir
 FLEET_TABLES = (
     "readings", "telemetry_messages", "trucks", "routes", "places", "legs",
     "incidents", "weather_responses", "gps_fixes", "trip_snapshots", "blob_listing",
+    "published_baselines",
 )
 
 

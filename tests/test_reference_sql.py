@@ -9,13 +9,9 @@ from fleetlens.plans.catalog import JOBS
 from helpers import assert_same_rows, duck
 from conftest import data_dir
 
-
-
-# Distances between 1 Hz fixes are a few metres; the law of cosines evaluates
-# them through acos near 1, where engines agree to about 1e-4 only; an
-# acceleration is a difference of two such speeds, and steps under a metre
-# are resolved to a few centimetres.
-TOLERANCE = {"track_kinematics": (1e-2, 0.05), "downsample_track": (1e-3, 1e-3)}
+# An acceleration is a small difference of two speeds, and the course of a short
+# step rests on the last digits of its coordinates.
+TOLERANCE = {"track_kinematics": (1e-6, 1e-5)}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
