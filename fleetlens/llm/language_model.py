@@ -133,11 +133,15 @@ class Trie:
         return np.where(hit, -self.levels[found].astype(float) / STEPS, otherwise)
 
 
-def _tokens(text: bytes | None) -> list[int]:
-    return [*map(xxhash.xxh64_intdigest, (text or b"").lower().split()), END]
+TOP = np.uint64(1 << 63)  # set in every token's hash, which leaves the small numbers to frequent tokens
+END = np.uint64(xxhash.xxh64_intdigest(b"")) | TOP
+
+
+def _tokens(text: bytes | None) -> np.ndarray:
+    words = (text or b"").lower().split()
+    return np.array([*map(xxhash.xxh64_intdigest, words), END], dtype=np.uint64) | TOP
 
 
-END = xxhash.xxh64_intdigest(b"")
 DEALT = ["keys", "learn", "sums", "tokens", "runs", "contexts", "docs", "times"]
 
 
@@ -155,7 +159,7 @@ def count_tokens(rows: DataFrame) -> DataFrame:
     """``token`` (hash) and ``n`` over the training rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            found = [np.array(_tokens(t.as_py()), dtype=np.uint64) for t in batch.column(0)]
+            found = [_tokens(t.as_py()) for t in batch.column(0)]
             token, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n, pa.int64())], ["token", "n"])
 
@@ -181,26 +185,33 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
     known = spark.sparkContext.broadcast((names[order], frequent["n"].to_numpy()[order], context_counts))
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // SHARD_TOKENS))
 
-    def head(token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which tokens are frequent, and their counts."""
-        names, n, _ = known.value
+    def numbered(token: np.ndarray) -> np.ndarray:
+        """``token`` with the number of each frequent token in place of its hash."""
+        names = known.value[0]
         if not len(names):
-            return np.zeros(len(token), dtype=bool), np.zeros(len(token), dtype=np.int64)
+            return token
         at = np.minimum(np.searchsorted(names, token), len(names) - 1)
-        return names[at] == token, n[at]
+        return np.where(names[at] == token, at.astype(np.uint64), token)
+
+    def head(token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which numbered tokens are frequent, and their counts, 0 for the others."""
+        frequent, count = token < TOP, np.zeros(len(token), dtype=np.int64)
+        count[frequent] = known.value[1][token[frequent].astype(np.int64)]
+        return frequent, count
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             batch = batch.sort_by("key")  # ascending keys take less room
-            found = [np.array(_tokens(t.as_py()), dtype=np.uint64) for t in batch.column(2)]
+            found = [_tokens(t.as_py()) for t in batch.column(2)]
             doc = np.repeat(np.arange(len(found)), [len(f) for f in found])
             token = np.concatenate(found)
-            context = np.r_[np.uint64(END), token[:-1]] & np.uint64(CONTEXTS - 1)
+            context = np.r_[END, token[:-1]] & np.uint64(CONTEXTS - 1)
+            token = numbered(token)
             frequent, everywhere = head(token)
             # Tokens, frequent tokens and their frequencies; a document's sums leave with the first row that has it.
             sums = np.stack([np.bincount(doc, weights=w) for w in (
                 np.ones(len(doc)), frequent, frequent * fine_steps(everywhere))]).astype("<i8")
-            mixed = token + np.where(frequent, context * np.uint64(0x9E3779B97F4A7C15), np.uint64(0))
+            mixed = np.where(frequent, (token * np.uint64(CONTEXTS) + context) * np.uint64(0x9E3779B97F4A7C15), token)
             shard = (((mixed ^ (mixed >> np.uint64(29))) >> np.uint64(3)) % np.uint64(shards)).astype(np.int64)
             order = np.lexsort((doc, context, token, shard))
             token, context, doc, shard = token[order], context[order].astype("<u4"), doc[order], shard[order]
