@@ -6,14 +6,15 @@ The model gives a token the probability
 
 where c counts training tokens, N is their number and V that of distinct ones.
 Tokens are the words of the text in lower case, then one end token; the context
-is the class of the token before it, the end token for the first. Words fall
-into ``CONTEXTS`` classes by hash, so that the table of context counts has a
-fixed size; nothing is pruned or capped.
+is the token before it, the end token for the first. Tokens are told apart by
+64-bit hashes; nothing is pruned or capped.
 
 The counts are never gathered in one place. Every task reduces its texts to
 rows of (token, context, document) and deals them out by token. Frequent tokens,
-at most ``1 / HEAD`` by their share, are dealt by token and context, and their
-counts are sent to all tasks. A shard then holds every occurrence of its pairs:
+at most ``1 / HEAD`` by their share, are dealt by token and context, or by the
+context alone if that is rare, and their counts are sent to all tasks. The count
+of a rare context is at hand where the context is itself dealt as a token; the
+shards of other rare tokens get it by a join. A shard then holds every occurrence of its pairs:
 it builds its part of the trie from the training documents, scores the pairs of
 all documents with it, and returns sums per document, packed into a row for each
 group of documents. A last step adds them up. Sums that rest on frequent tokens
@@ -40,7 +41,6 @@ from pyspark.sql import functions as F
 from fleetlens.llm.text import written
 
 MIX = 0.2
-CONTEXTS = 1 << 20
 HEAD = 1 / (1 << 17)
 SHARD_TOKENS = 4_000_000
 ROWS = 2000  # texts that a task holds as numbers at a time
@@ -143,6 +143,7 @@ def _tokens(text: bytes | None) -> np.ndarray:
 
 
 DEALT = ["keys", "learn", "sums", "tokens", "runs", "contexts", "docs", "times"]
+BROUGHT = ["rare", "counts"]  # rare contexts and how often they occur
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,10 +180,7 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
     frequent = counts.where(F.col("n") >= max(1, total * HEAD)).toArrow()
     names = frequent["token"].to_numpy().view(np.uint64)
     order = np.argsort(names)
-    classes = counts.groupBy(F.col("token").bitwiseAND(F.lit(CONTEXTS - 1)).alias("c")).agg(F.sum("n").alias("n")).toArrow()
-    context_counts = np.zeros(CONTEXTS, dtype=np.int64)
-    context_counts[classes["c"].to_numpy()] = classes["n"].to_numpy()
-    known = spark.sparkContext.broadcast((names[order], frequent["n"].to_numpy()[order], context_counts))
+    known = spark.sparkContext.broadcast((names[order], frequent["n"].to_numpy()[order]))
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // SHARD_TOKENS))
 
     def numbered(token: np.ndarray) -> np.ndarray:
@@ -199,22 +197,44 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
         count[frequent] = known.value[1][token[frequent].astype(np.int64)]
         return frequent, count
 
+    def shard_of(token: np.ndarray, context: np.ndarray) -> np.ndarray:
+        both = (token * np.uint64(1 << 20) + context) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = np.where(token >= TOP, token, np.where(context >= TOP, context, both))
+        return (((mixed ^ (mixed >> np.uint64(29))) >> np.uint64(3)) % np.uint64(shards)).astype(np.int64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rare contexts of rare tokens, with the shards that need their counts."""
+        for batch in _slices(batches):
+            token = numbered(np.concatenate([_tokens(t.as_py()) for t in batch.column(0)]))
+            context = np.r_[numbered(END[None]), token[:-1]]
+            rare = (token >= TOP) & (context >= TOP)
+            token, context = token[rare], context[rare]
+            yield pa.RecordBatch.from_arrays([pa.array(context.view(np.int64)), pa.array(shard_of(token, context))], ["token", "shard"])
+
+    def bring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([("shard", "ascending"), ("token", "ascending")])
+            shard, token, n = (column.to_numpy() for column in batch.columns)
+            cuts = np.flatnonzero(np.diff(shard)) + 1
+            yield pa.RecordBatch.from_arrays([
+                pa.array(shard[np.r_[0, cuts]] if len(shard) else shard),
+                *(pa.array([packed(part) for part in np.split(column, cuts) if len(part)], pa.binary()) for column in (token, n))],
+                ["shard", *BROUGHT])
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             batch = batch.sort_by("key")  # ascending keys take less room
             found = [_tokens(t.as_py()) for t in batch.column(2)]
             doc = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            token = np.concatenate(found)
-            context = np.r_[END, token[:-1]] & np.uint64(CONTEXTS - 1)
-            token = numbered(token)
+            token = numbered(np.concatenate(found))
+            context = np.r_[numbered(END[None]), token[:-1]]
             frequent, everywhere = head(token)
             # Tokens, frequent tokens and their frequencies; a document's sums leave with the first row that has it.
             sums = np.stack([np.bincount(doc, weights=w) for w in (
                 np.ones(len(doc)), frequent, frequent * fine_steps(everywhere))]).astype("<i8")
-            mixed = np.where(frequent, (token * np.uint64(CONTEXTS) + context) * np.uint64(0x9E3779B97F4A7C15), token)
-            shard = (((mixed ^ (mixed >> np.uint64(29))) >> np.uint64(3)) % np.uint64(shards)).astype(np.int64)
+            shard = shard_of(token, context)
             order = np.lexsort((doc, context, token, shard))
-            token, context, doc, shard = token[order], context[order].astype("<u4"), doc[order], shard[order]
+            token, context, doc, shard = token[order], context[order], doc[order], shard[order]
             first = np.flatnonzero(np.r_[True, (token[1:] != token[:-1]) | (context[1:] != context[:-1])
                                          | (doc[1:] != doc[:-1]) | (shard[1:] != shard[:-1])])
             times = np.diff(np.r_[first, len(token)])
@@ -233,14 +253,16 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
                 [("shard", pa.int64())] + [(name, pa.binary()) for name in DEALT]))
 
     def score(frame: pd.DataFrame) -> pd.DataFrame:
-        joined = lambda column, kind: np.concatenate([unpacked(c, kind) for c in frame[column]])
+        joined = lambda column, kind: np.concatenate([np.empty(0, dtype=kind), *(unpacked(c, kind) for c in frame[column].dropna())])
+        rare, rare_counts = joined("rare", "<u8"), joined("counts", "<i8")
+        frame = frame[frame["keys"].notna()]
         keys = [np.cumsum(unpacked(k, "<u8")) for k in frame["keys"]]
         starts, keys = np.cumsum([0, *map(len, keys)]), np.concatenate(keys)
         doc = np.concatenate([unpacked(d, "<u4") + s for d, s in zip(frame["docs"], starts)])
         sums = np.concatenate([unpacked(s, "<i8").reshape(3, -1) for s in frame["sums"]], axis=1)
         token = np.concatenate([np.cumsum(unpacked(t, "<u8")) for t in frame["tokens"]])
         runs = joined("runs", "<u4").astype(np.int64)
-        token, context = np.repeat(token, runs), np.cumsum(joined("contexts", "<u4"), dtype=np.uint64)
+        token, context = np.repeat(token, runs), np.cumsum(joined("contexts", "<u8"))
         begins = np.cumsum(runs) - runs
         context -= np.repeat(np.r_[np.uint64(0), context][begins], runs)
         times, learned = joined("times", "<u4").astype(np.int64), joined("learn", "?")[doc]
@@ -254,7 +276,13 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
         token, context = token[first], context[first]
         frequent, everywhere = head(token)
         alone = np.where(frequent, everywhere, here)
-        before = known.value[2][context.astype(np.int64)]
+        # Contexts by their number among those of the shard, which keeps the trie's sums small.
+        contexts, context = np.unique(context, return_inverse=True)
+        before = head(contexts)[1]
+        rare, rare_counts = np.r_[rare, token[~frequent]], np.r_[rare_counts, here[~frequent].astype(np.int64)]
+        asked, at = np.intersect1d(contexts, rare, return_indices=True)[::2]
+        before[np.searchsorted(contexts, asked)] = rare_counts[at]
+        before, context = before[context], context.astype(np.uint64)
         back = (1 - MIX * (before > 0)) * (alone + 1) / size
         seen = together > 0
         trie = Trie(token[seen], context[seen], np.log10(back[seen] + MIX * together[seen] / before[seen]))
@@ -276,7 +304,10 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
         return pd.DataFrame({"key": keys, "n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64),
                              "base": base / FINE_STEPS, "score": -score / STEPS})
 
-    dealt = rows.mapInArrow(deal, "shard long, " + ", ".join(f"{name} binary" for name in DEALT))
+    binary = lambda names: "shard long, " + ", ".join(f"{name} binary" for name in names)
+    brought = (rows.select("text").mapInArrow(ask, "token long, shard long").join(counts, "token")
+               .select("shard", "token", "n").mapInArrow(bring, binary(BROUGHT)))
+    dealt = rows.mapInArrow(deal, binary(DEALT)).unionByName(brought, allowMissingColumns=True)
     sums = dealt.groupBy("shard").applyInPandas(score, "part int, keys binary, sums binary")
     added = sums.groupBy("part").applyInPandas(add_up, "key long, n_tokens long, n_known long, base double, score double")
     names = docs.select(F.col(key).alias("_name")).distinct().withColumn("key", F.xxhash64("_name"))

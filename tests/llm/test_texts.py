@@ -179,7 +179,7 @@ def test_language_model_equals_plain_counts(docs, empty):
     found = {r.doc_id: r for r in language_model.score_texts(docs, learn).collect()}
     texts = {i: [*t.encode().lower().split(), b""] for i, t in texts_of(docs).items()}
     single, pairs, before = Counter(), Counter(), Counter()
-    contexts = lambda t: [xxhash.xxh64_intdigest(w) % language_model.CONTEXTS for w in [b"", *t[:-1]]]
+    contexts = lambda t: [b"", *t[:-1]]
     for i, t in texts.items():
         if i % 4 != 1:
             single.update(t)
@@ -196,6 +196,23 @@ def test_language_model_equals_plain_counts(docs, empty):
     assert language_model.score_texts(empty, learn).count() == 0
 
 
+def test_unrelated_contexts_are_counted_apart(spark):
+    # Two made-up words whose hashes end in the same 20 bits.
+    seen = {}
+    for word in (f"w{i}" for i in range(10_000)):
+        if (other := seen.setdefault(xxhash.xxh64_intdigest(word.encode()) % 2**20, word)) != word:
+            break
+    rows = [(0, f"{word} left"), (1, f"{other} right"), (2, f"{word} right"), (3, f"{other} left")]
+    rows += [(i, f"{word} left") for i in range(4, 24)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, ~F.col("doc_id").isin(2, 3)).collect()}
+    size, mix = 22 * 3 + 5 + 1, language_model.MIX
+    own = lambda n: (1 - mix) * (n + 1) / size
+    # Documents 2 and 3 are held out: only "left" was seen after ``word`` and only "right" after ``other``.
+    assert found[2] == pytest.approx(np.log10([mix * 21 / 22 + own(21), own(1), mix + own(22)]).sum(), abs=3e-3)
+    assert found[3] == pytest.approx(np.log10([mix / 22 + own(1), own(21), mix + own(22)]).sum(), abs=3e-3)
+
+
 def test_elias_fano_gives_values_back():
     for values in ([], [0], [0, 0, 5, 5, 9], [2**63, 2**64 - 1], range(0, 10**6, 997)):
         assert language_model.EliasFano(np.array(values, dtype=np.uint64)).values().tolist() == [*values]
