@@ -1,14 +1,17 @@
-"""Removing passages of three or more lines that an earlier place already has.
+"""Removing repeated passages that an earlier place already has.
 
-Every three consecutive lines form a window. A window found twice or more
-anywhere is kept where it occurs first (smallest document id, then position)
-and removed elsewhere; overlapping removed windows merge, so a long passage
-goes as a whole. Lines are compared without surrounding white space; windows
-of blank lines only are left alone, as are texts of fewer than three lines.
+Texts are taken in parts: lines, and the sentences of lines of more than
+``PASSAGE`` words. Every three consecutive lines form a window, and so does the
+shortest run of parts with ``PASSAGE`` words from each part on, which covers
+passages on one or two lines. A window found twice or more anywhere is kept where
+it occurs first (smallest document id, then position) and removed elsewhere;
+overlapping removed windows merge, so a long passage goes as a whole. Parts are
+compared without surrounding white space; windows of blank lines only are left
+alone. A sentence that is only partly repeated stays.
 
 A document whose lines all go keeps its row with an empty text. Null texts stay
 null. Rows that repeat a document id are one document in different copies:
-they get the same lines removed.
+they get the same parts removed.
 """
 
 from __future__ import annotations
@@ -16,39 +19,76 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.text import SPACE_CHARS, let, positions, written
+from fleetlens.llm.text import SPACE_CHARS, let, positions, words, written
 
 WINDOW = 3
+PASSAGE = 25
+SENTENCE_END = r"(?<=[.!?]\s{1,9}|[。！？])(?=\S)"
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``removed``: the ascending numbers of the lines to remove, for documents that have any."""
-    lines = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE_CHARS)))
+def _bare(text: Column) -> Column:
+    return F.btrim(text, F.lit(SPACE_CHARS))
+
+
+def parts(text: Column) -> Column:
+    """``line`` (its number) and ``text`` of every part; those of a line add up to it."""
+    def cut(line: Column, number: Column) -> Column:
+        sentences = F.when(F.size(words(line)) > PASSAGE, F.split(line, SENTENCE_END)).otherwise(F.array(line))
+        return F.transform(sentences, lambda s: F.struct(number.alias("line"), s.alias("text")))
+
+    return F.flatten(F.transform(F.split(text, "\n"), cut))
+
+
+def _line_windows(lines: Column, found: Column) -> Column:
+    """``at``, ``last`` (part numbers) and ``window`` (hash) of every three lines."""
+    begins = F.filter(F.transform(found, lambda p, i: F.when(
+        (i == 0) | (F.get(found, i - 1)["line"] != p["line"]), i)), lambda i: i.isNotNull())
+    own = lambda i: [F.get(lines, i + j) for j in range(WINDOW)]
+    return let(begins, lambda at: F.transform(positions(F.size(lines) - (WINDOW - 1)), lambda i: F.struct(
+        F.get(at, i).alias("at"), (F.coalesce(F.get(at, i + WINDOW), F.size(found)) - 1).alias("last"),
+        F.when(F.concat(*own(i)) != "", F.xxhash64(*own(i))).alias("window"))))
 
-    def windows_of(found: Column) -> Column:
-        own = lambda i: [F.get(found, i + j) for j in range(WINDOW)]
-        return F.transform(positions(F.size(found) - (WINDOW - 1)),
-                           lambda i: F.when(F.concat(*own(i)) != "", F.xxhash64(*own(i))))
 
-    windows = (docs.where(F.col(key).isNotNull())
-               .select(F.col(key).alias("_key"), F.posexplode_outer(let(lines, windows_of)).alias("at", "window"))
+def _part_windows(found: Column) -> Column:
+    """The same of the shortest run with ``PASSAGE`` words from every part on."""
+    sized = F.filter(F.transform(found, lambda p, i: F.struct(
+        i.alias("at"), F.size(words(p["text"])).alias("n"), F.xxhash64(_bare(p["text"])).alias("hash"))), lambda p: p["n"] > 0)
+    state = lambda at, last, n, window: F.struct(at.alias("at"), last.alias("last"), n.alias("n"), window.alias("window"))
+
+    def run(p: Column, i: Column, all_parts: Column) -> Column:
+        return F.aggregate(
+            F.slice(all_parts, i + 1, PASSAGE), state(p["at"], p["at"], F.lit(0), F.lit(0).cast("long")),
+            lambda a, q: F.when(a["n"] >= PASSAGE, a).otherwise(
+                state(a["at"], q["at"], a["n"] + q["n"], F.xxhash64(a["window"], q["hash"]))),
+            lambda a: F.struct(a["at"].alias("at"), a["last"].alias("last"), F.when(a["n"] >= PASSAGE, a["window"]).alias("window")))
+
+    return let(sized, lambda all_parts: F.transform(all_parts, lambda p, i: run(p, i, all_parts)))
+
+
+def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key`` and ``removed``: the ascending numbers of the parts to remove, for documents that have any."""
+    both = F.struct(F.transform(F.split(text, "\n"), _bare).alias("lines"), parts(F.col(text)).alias("parts"))
+    found = let(both, lambda b: F.concat(_line_windows(b["lines"], b["parts"]), _part_windows(b["parts"])))
+    windows = (docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
+               .select(F.col(key).alias("_key"), F.explode_outer(found).alias("found")).select("_key", "found.*")
                .where(F.col("window").isNotNull()))
     windows = written(windows, "line-windows")
     first = written(windows.groupBy("window").agg(F.min(F.struct("_key", "at")).alias("first"), F.count("*").alias("n"))
                     .where("n > 1").drop("n"), "repeated-windows")
     later = windows.join(first, "window").where(F.struct("_key", "at") != F.col("first"))
     covered = F.array_distinct(F.flatten(F.transform(
-        F.collect_list("at"), lambda p: F.sequence(p, p + (WINDOW - 1)))))
+        F.collect_list(F.struct("at", "last")), lambda p: F.sequence(p["at"], p["last"]))))
     return later.groupBy("_key").agg(F.sort_array(covered).alias("removed")).withColumnRenamed("_key", key)
 
 
 def remove_lines(docs: DataFrame, removed: DataFrame, key: str = "doc_id", text: str = "text",
                  mark: str | None = None) -> DataFrame:
-    """``docs`` with the listed lines cut from ``text``; ``mark`` names a new column for their numbers."""
-    lines = F.split(text, "\n")
-    kept = let(lines, lambda found: F.transform(
+    """``docs`` with the listed parts cut from ``text``; ``mark`` names a new column for their numbers."""
+    kept = let(parts(F.col(text)), lambda found: F.transform(
         F.array_except(positions(F.size(found)), "_removed"), lambda i: F.get(found, i)))
+    joined = let(kept, lambda found: F.array_join(F.transform(found, lambda p, i: F.when(
+        (i > 0) & (F.get(found, i - 1)["line"] != p["line"]), F.concat(F.lit("\n"), p["text"])).otherwise(p["text"])), ""))
     marks = removed.select(F.col(key).alias("_key"), F.col("removed").alias("_removed"))
     out = (docs.join(marks, F.col(key) == F.col("_key"), "left")
-           .withColumn(text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))))
+           .withColumn(text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(joined)))
     return (out.withColumn(mark, F.col("_removed")) if mark else out).drop("_key", "_removed")

@@ -135,6 +135,17 @@ def test_repeated_passages_go_where_they_come_later(docs, empty):
     assert line_dedup.remove_lines(empty, line_dedup.repeated_lines(empty)).count() == 0
 
 
+def test_repeated_passages_within_a_line_go_too(spark):
+    # Made-up sentences of eight words.
+    sentence = lambda name: " ".join(f"{name}{i}" for i in range(8)) + "."
+    passage = " ".join(map(sentence, "abcdefg"))
+    rows = [(1, f"{sentence('k')} {passage} {sentence('l')}"), (2, f"Title\n{sentence('m')} {passage} {sentence('n')}\nEnd"),
+            (3, passage), (4, "No. No. No. Yes."), (5, "No. No. No. Yes."), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cleaned = {r.doc_id: r.text for r in line_dedup.remove_lines(docs, line_dedup.repeated_lines(docs)).collect()}
+    assert cleaned == dict(rows) | {2: f"Title\n{sentence('m')} {sentence('n')}\nEnd", 3: ""}
+
+
 def test_sequences_hold_whole_texts_and_no_conflict(docs, empty):
     pieces, source, words = packing.pack_documents(docs, capacity=256).collect(), {r.doc_id: r.source for r in docs.collect()}, Counter()
     bins = defaultdict(list)
