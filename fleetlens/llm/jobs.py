@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm import (
     bpe, language_model, license_scan, line_dedup, packing, quality_rules, secret_scan, simhash_dedup, token_files, top_k,
 )
-from fleetlens.llm.text import written
+from fleetlens.llm.text import words, written
 from fleetlens.session import run_dir
 from fleetlens.tables import read_table
 
@@ -53,8 +53,13 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The training sequence of every piece of every document."""
-    return packing.pack_documents(read_table(spark, folder, "documents"))
+    """The training sequence of every piece of every document, near copies apart."""
+    docs = read_table(spark, folder, "documents")
+    rows = docs.select("text", F.struct("doc_id", "source", F.size(words(F.col("text"))).alias("size")).alias("row"))
+    marks = written(simhash_dedup.fingerprints(rows, key="row").select("row.*", "fingerprint"), "document-fingerprints")
+    # Groups by fingerprint instead of id, so that rows without an id have one too.
+    groups = simhash_dedup.near_groups(marks.select("fingerprint", F.col("fingerprint").alias("least_mark")), key="least_mark")
+    return packing.pack_documents(marks.join(groups, "fingerprint"), cluster=F.col("component_id"), size=F.col("size"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,9 +73,12 @@ def copy_cluster(text: Column) -> Column:
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, key: str = "doc_id", text: str = "text",
-                   source: str = "source", cluster: Column | None = None) -> DataFrame:
-    """``key``, ``bin_id``, ``first_word``, ``n_words``: one row per piece of every document with words."""
-    size = F.size(words(F.col(text))).cast("long")
+                   source: str = "source", cluster: Column | None = None, size: Column | None = None) -> DataFrame:
+    """``key``, ``bin_id``, ``first_word``, ``n_words``: one row per piece of every document with words.
+
+    With ``cluster`` and ``size`` (the number of words) given, ``docs`` needs no text.
+    """
+    size = (F.size(words(F.col(text))) if size is None else size).cast("long")
     same = copy_cluster(F.col(text)) if cluster is None else cluster
     rows = docs.select(
         F.col(key).alias("key"), size.alias("size"),

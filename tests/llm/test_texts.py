@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fleetlens.llm import (
-    bpe, language_model, license_scan, line_dedup, packing, quality_rules, secret_scan, simhash_dedup, token_files, top_k,
+    bpe, jobs, language_model, license_scan, line_dedup, packing, quality_rules, secret_scan, simhash_dedup, token_files, top_k,
 )
 from fleetlens.session import run_dir
 
@@ -160,6 +160,17 @@ def test_sequences_hold_whole_texts_and_no_conflict(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_near_copies_from_different_sources_are_packed_apart(spark, tmp_path):
+    # Made-up texts: one of 300 words with another last word in each copy, and unrelated ones.
+    text = " ".join(f"word{i}" for i in range(300))
+    rows = [(i if i else None, f"{text} end{i}", f"s{i}") for i in range(5)] + [(9, "something else", "s9")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    marks = [simhash_dedup.fingerprint(t) for _, t, _ in rows[:5]]
+    assert all((marks[0] ^ m).bit_count() <= simhash_dedup.MAX_BITS for m in marks)
+    bins = Counter(r.bin_id for r in jobs.packed_sequences(spark, str(tmp_path)).where("n_words > 2").collect())
+    assert len(bins) == 5
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.pack([7, 6, 3, 3], [0, 1, 0, 2], [-1, -1, -1, -1], 10) == [0, 1, 1, 0]
     assert packing.pack([7, 6, 3], [0, 1, 2], [5, -1, 5], 10) == [0, 1, 1]
