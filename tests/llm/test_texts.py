@@ -287,6 +287,23 @@ def test_licenses_are_found_whole_and_nearly_whole(spark, docs, empty):
     assert license_scan.find_licenses(empty, license_scan.notices(spark)).count() == 0
 
 
+def test_licenses_and_versions_are_told_apart(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+    cases = [("Licensed under the MIT License", {"MIT"}), ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+             ("This code is under the GNU General Public License v3.0", {"GPL-3.0"}), ("Shared under CC BY-SA 4.0.", {"CC-BY-SA-4.0"}),
+             ("Licensed under a Creative Commons Attribution 4.0 International License", {"CC-BY-4.0"}),
+             ("Licensed under CC BY-NC 4.0.", {"CC-BY-NC-4.0"}), ("under the Mozilla Public License, version 2.0", {"MPL-2.0"}),
+             (f"This program is free software: {gnu.format('Affero General Public License')}, either version 3 of the License, "
+              "or (at your option) any later version.", {"AGPL-3.0-text"}),
+             (f"This library is free software; {gnu.format('Lesser General Public License')}; either version 2.1 of the License, "
+              "or (at your option) any later version.", {"LGPL-2.1-text"})]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = defaultdict(list)
+    for r in license_scan.find_licenses(docs, license_scan.notices(spark)).collect():
+        found[r.doc_id].append(r.license)
+    assert found == {i: [*names] for i, (_, names) in enumerate(cases)}
+
+
 def made_up_secret(i: int) -> str:
     return hashlib.sha1(str(i).encode()).hexdigest()
 
