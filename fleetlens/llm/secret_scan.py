@@ -1,13 +1,14 @@
 """Finding secrets in texts, with a random forest that sorts out false alarms.
 
 Every run of sixteen or more letters, digits and ``+ / _ -`` in a word is a
-candidate. The forest looks at its length, how often the kind of character
+candidate, and so is the whole value, of any length, that follows a credential name
+and ``=`` or ``:``; it ends at white space. The forest looks at its length, how often the kind of character
 changes, its digits and capitals, how much of it the collection's frequent words
 cover, whether it looks like a path, and the words next to it.
 
 It learns from labelled findings. ``label_findings`` labels those that need no
-judgement: a mix of letters and digits assigned to a credential name, or an
-access key id with a known prefix, is a secret; a run of letters only or digits
+judgement: a mix of letters and digits assigned to a credential name, if long or
+in quotes, or an access key id with a known prefix, is a secret; a run of letters only or digits
 only is none. Everything else is left to the forest. It is fitted on at most
 ``TRAINING_ROWS`` findings of either label, taken by a hash of the finding; the
 scan covers all texts. Without findings of both labels there is nothing to learn,
@@ -27,7 +28,10 @@ from pyspark.sql import functions as F
 from fleetlens.llm.text import let, words, written
 
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
-CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|credentials?)[^\p{L}\p{N}]*$"
+NAME = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|credentials?)"
+CREDENTIAL = NAME + r"[^\p{L}\p{N}]*$"
+ASSIGNMENT = NAME + r"[\"'`\]]*\s*[:=]+>?\s*"
+VALUE = ASSIGNMENT + r"([^\s:=]\S*)$"
 KEY_ID = r"^(AKIA|ASIA)[A-Z0-9]{16}$"
 CHANGE = r"(?<=\d)(?=\D)|(?<=\D)(?=\d)|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])"
 DICTIONARY_WORDS = 500
@@ -39,15 +43,26 @@ FEATURES = ["length", "changes", "digits", "capitals", "covered", "path", "assig
 
 def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``word`` (its number in the text), ``candidate``, ``before`` and ``after``."""
-    def long_words(found: Column) -> Column:
+    def assigned(found: Column, i: Column) -> Column:
+        """The value that word ``i`` assigns to a credential name, without its quotes; empty if there is none."""
+        at = lambda j: F.coalesce(F.get(found, j), F.lit(""))
+        value = F.regexp_extract(F.concat_ws(" ", at(i - 2), at(i - 1), at(i)), VALUE, 3)
+        return F.when(value.rlike("^[\"'`]"), F.regexp_extract(value, r"^([\"'`])(.*?)(\1|$)", 2)).otherwise(
+            F.regexp_replace(value, r"[\"'`,;.)}\]]+$", ""))
+
+    def long_words(found: Column, assigns: Column) -> Column:
         at = lambda i: F.coalesce(F.get(found, i), F.lit(""))
-        numbers = F.filter(F.transform(found, lambda w, i: F.when(F.length(w) >= 16, i)), lambda i: i.isNotNull())
+        numbers = F.filter(F.transform(found, lambda w, i: F.when((F.length(w) >= 16) | (assigns & (assigned(found, i) != "")), i)), lambda i: i.isNotNull())
         return F.transform(numbers, lambda i: F.struct(
-            i.alias("word"), at(i).alias("whole"), F.concat_ws(" ", at(i - 2), at(i - 1)).alias("left"), at(i + 1).alias("after")))
+            i.alias("word"), at(i).alias("whole"), F.when(assigns, assigned(found, i)).otherwise("").alias("value"),
+            F.concat_ws(" ", at(i - 2), at(i - 1)).alias("left"), at(i + 1).alias("after")))
 
-    found = (docs.select(key, F.explode_outer(let(words(F.col(text)), long_words)).alias("f")).where(F.col("f").isNotNull())
+    found = (docs.select(key, F.explode_outer(let(
+        F.struct(words(F.col(text)).alias("words"), F.col(text).rlike(ASSIGNMENT).alias("assigns")),
+        lambda t: long_words(t["words"], t["assigns"]))).alias("f")).where(F.col("f").isNotNull())
              .select(key, "f.*"))
-    return (found.withColumn("candidate", F.explode(F.regexp_extract_all("whole", F.lit(CANDIDATE), F.lit(0))))
+    return (found.withColumn("candidate", F.explode(F.array_union(
+        F.regexp_extract_all("whole", F.lit(CANDIDATE), F.lit(0)), F.when(F.col("value") != "", F.array("value")).otherwise(F.array().cast("array<string>")))))
             .select(key, "word", "candidate", F.concat_ws(" ", "left", F.call_function("substring_index", F.col("whole"), F.col("candidate"), F.lit(1))).alias("before"), "after"))
 
 
@@ -75,7 +90,8 @@ def label_findings(found: DataFrame) -> DataFrame:
     """``found`` with ``secret``: 1, 0, or null where the case is open."""
     value = F.col("candidate")
     mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
-    return found.withColumn("secret", F.when(value.rlike(KEY_ID) | (mixed & F.col("before").rlike(CREDENTIAL)), 1.0).when(~mixed, 0.0))
+    whole = value.rlike(CANDIDATE) | F.col("before").rlike("[\"'`]$")
+    return found.withColumn("secret", F.when(value.rlike(KEY_ID) | (mixed & whole & F.col("before").rlike(CREDENTIAL)), 1.0).when(~mixed, 0.0))
 
 
 def scan(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -100,10 +116,12 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id"
 
 
 def mask_secrets(docs: DataFrame, secrets: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``MASK``."""
+    """``docs`` with every secret in ``text`` replaced by ``MASK``; short ones only where they are not part of a longer word."""
+    alone = lambda s: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
     by_doc = secrets.groupBy(F.col(key).alias("_key")).agg(F.collect_set("candidate").alias("_secrets"))
     longest_first = F.transform(F.reverse(F.array_sort(F.transform(
         "_secrets", lambda s: F.struct(F.length(s).alias("n"), s.alias("s"))))), lambda x: x["s"])
-    masked: Column = F.aggregate(longest_first, F.col(text), lambda t, s: F.replace(t, s, F.lit(MASK)))
+    masked: Column = F.aggregate(longest_first, F.col(text), lambda t, s: F.when(
+        F.length(s) >= 16, F.replace(t, s, F.lit(MASK))).otherwise(F.regexp_replace(t, alone(s), F.lit(MASK))))
     return (docs.join(by_doc, F.col(key) == F.col("_key"), "left")
             .withColumn(text, F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(masked)).drop("_key", "_secrets"))

@@ -320,6 +320,19 @@ def test_forest_tells_secrets_from_long_words(spark, docs, empty):
     assert secret_scan.scan(docs).count() == 0 == secret_scan.scan(empty).count()
 
 
+def test_short_passwords_are_found_and_masked(spark):
+    # The credentials are made up for the test.
+    rows = [(i, f'some text token = "{made_up_secret(i)}" and more of it') for i in range(20)]
+    rows += [(100 + i, f"look at incomprehensibilities{'abcdefgh'[i % 8]} and 40418949746{i:05d} here") for i in range(20)]
+    short = {200: 'password = "Tr0ub4dor3"', 201: 'set password="x!9$Kd#2&pq" now, not x!9$Kd#2&pqr', 202: "{'pwd': 'a1'} and a12"}
+    table = spark.createDataFrame(rows + [(200 + i, short[200 + i % 3] if i < 3 else f'password = "Qx{i}rt{i}"') for i in range(30)],
+                                  "doc_id long, text string")
+    found = secret_scan.scan(table)
+    masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(table, found).collect()}
+    assert [masked[i] for i in short] == ['password = "[secret]"', 'set password="[secret]" now, not x!9$Kd#2&pqr', "{'pwd': '[secret]'} and a12"]
+    assert masked[100] == rows[20][1]
+
+
 def test_pipeline_keeps_document_columns_and_clean_documents(spark, docs, tmp_path):
     docs.drop("fingerprint", "kept").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
