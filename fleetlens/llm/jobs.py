@@ -65,8 +65,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and near-duplicate group."""
     marks = written(simhash_dedup.fingerprints(read_table(spark, folder, "documents")), "document-fingerprints")
-    return marks.join(simhash_dedup.near_groups(marks), "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return marks.join(simhash_dedup.near_groups(marks), "fingerprint", "left").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

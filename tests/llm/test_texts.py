@@ -99,6 +99,14 @@ def test_near_duplicate_groups_equal_all_pairs(docs, empty):
     assert simhash_dedup.near_groups(simhash_dedup.fingerprints(empty)).count() == 0
 
 
+def test_rows_without_an_id_keep_their_fingerprint(spark, tmp_path):
+    rows = [(1, "one text"), (None, "one text"), (None, "quite another")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.near_duplicates(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (1, 1)]
+    assert all(r.fingerprint for r in found)
+
+
 def test_gray_index_finds_every_close_pair():
     rng = np.random.default_rng(5)
     values = np.unique(np.concatenate([base ^ (np.uint64(1) << rng.integers(0, 64, 40, dtype=np.uint64)) for base in rng.integers(0, 2**63, 9, dtype=np.uint64)]))
