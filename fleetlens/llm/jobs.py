@@ -6,15 +6,18 @@ files come from the folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import (
-    bpe, language_model, license_scan, line_dedup, packing, quality_rules, secret_scan, simhash_dedup, token_files, top_k,
+    bpe, curve_packing, language_model, license_scan, line_dedup, packing, phrases, quality_rules, secret_scan, simhash_dedup,
+    token_files, top_k, vector_codes,
 )
 from fleetlens.llm.text import words, written
+from fleetlens.operators.joins import bounded_broadcast
 from fleetlens.session import run_dir
 from fleetlens.tables import read_table
 
@@ -70,11 +73,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
+def _stepped_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The usable embeddings in whole steps of 1/256."""
+    return read_table(spark, folder, "embeddings").where(top_k.usable(F.col("embedding"))).select(
+        F.col("vec_id").cast("long").alias("vec_id"), "label",
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the largest inner product for every fiftieth vector, in steps of 1/256."""
-    rows = read_table(spark, folder, "embeddings").where(top_k.usable(F.col("embedding"))).select(
-        F.col("vec_id").cast("long").alias("vec_id"),
-        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    rows = _stepped_vectors(spark, folder).select("vec_id", "vector")
     return top_k.top_k(rows.where(F.col("vec_id") % 50 == 0), rows, k=5)
 
 
@@ -95,3 +103,26 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice found in the documents."""
     return license_scan.find_licenses(read_table(spark, folder, "documents"), license_scan.notices(spark))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 bytes for every embedding, and how far the codes are off, by vector and by label."""
+    coded, books = vector_codes.compress_vectors(_stepped_vectors(spark, folder))
+    coded = written(coded, "vector-codes")
+    totals = bounded_broadcast(written(
+        coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label-errors"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("_label")), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in every language."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))
+
+
+def sequences_along_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Full training sequences of neighbouring texts, with a checksum of the ids in every piece."""
+    pieces = curve_packing.pack_along_curve(
+        read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
