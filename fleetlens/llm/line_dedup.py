@@ -1,13 +1,13 @@
 """Removing repeated passages that an earlier place already has.
 
 Texts are taken in parts: lines, and the sentences of lines of more than
-``PASSAGE`` words. Every three consecutive lines form a window, and so does the
-shortest run of parts with ``PASSAGE`` words from each part on, which covers
-passages on one or two lines. A window found twice or more anywhere is kept where
-it occurs first (smallest document id, then position) and removed elsewhere;
-overlapping removed windows merge, so a long passage goes as a whole. Parts are
-compared without surrounding white space; windows of blank lines only are left
-alone. A sentence that is only partly repeated stays.
+``PASSAGE`` characters. Every three consecutive lines form a window, and so does
+the shortest run of parts with ``PASSAGE`` characters from each part on, which
+covers passages on one or two lines. A window found twice or more anywhere is
+kept where it occurs first (smallest document id, then position) and removed
+elsewhere; overlapping removed windows merge, so a long passage goes as a whole.
+Parts are compared without surrounding white space; windows of blank lines only
+are left alone. A sentence that is only partly repeated stays.
 
 A document whose lines all go keeps its row with an empty text. Null texts stay
 null. Rows that repeat a document id are one document in different copies:
@@ -16,14 +16,20 @@ they get the same parts removed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.text import SPACE_CHARS, let, positions, words, written
+from fleetlens.llm.text import SPACE_CHARS, let, positions, written
 
 WINDOW = 3
-PASSAGE = 25
-SENTENCE_END = r"(?<=[.!?]\s{1,9}|[。！？])(?=\S)"
+PASSAGE = 150
+SHORT_RUN = 4
+SENTENCE_END = r"(?<=[.!?])(?=\s)"
+# The wide marks end a sentence at once. Looking for them takes Java's matcher several times longer.
+WIDE_MARKS = "。！？"
+WIDE_SENTENCE_END = rf"{SENTENCE_END}|(?<=[{WIDE_MARKS}])(?=\S)"
 
 
 def _bare(text: Column) -> Column:
@@ -33,41 +39,54 @@ def _bare(text: Column) -> Column:
 def parts(text: Column) -> Column:
     """``line`` (its number) and ``text`` of every part; those of a line add up to it."""
     def cut(line: Column, number: Column) -> Column:
-        sentences = F.when(F.size(words(line)) > PASSAGE, F.split(line, SENTENCE_END)).otherwise(F.array(line))
+        wide = reduce(Column.__or__, [F.contains(line, F.lit(mark)) for mark in WIDE_MARKS])
+        sentences = (F.when(F.length(line) <= PASSAGE, F.array(line)).when(wide, F.split(line, WIDE_SENTENCE_END))
+                     .otherwise(F.split(line, SENTENCE_END)))
         return F.transform(sentences, lambda s: F.struct(number.alias("line"), s.alias("text")))
 
     return F.flatten(F.transform(F.split(text, "\n"), cut))
 
 
 def _line_windows(lines: Column, found: Column) -> Column:
-    """``at``, ``last`` (part numbers) and ``window`` (hash) of every three lines."""
+    """``at``, ``last`` (part numbers) and ``window`` (hash) of every three lines, given as hashes."""
     begins = F.filter(F.transform(found, lambda p, i: F.when(
         (i == 0) | (F.get(found, i - 1)["line"] != p["line"]), i)), lambda i: i.isNotNull())
     own = lambda i: [F.get(lines, i + j) for j in range(WINDOW)]
     return let(begins, lambda at: F.transform(positions(F.size(lines) - (WINDOW - 1)), lambda i: F.struct(
         F.get(at, i).alias("at"), (F.coalesce(F.get(at, i + WINDOW), F.size(found)) - 1).alias("last"),
-        F.when(F.concat(*own(i)) != "", F.xxhash64(*own(i))).alias("window"))))
+        F.when(reduce(Column.__or__, [h != F.xxhash64(F.lit("")) for h in own(i)]), F.xxhash64(*own(i))).alias("window"))))
 
 
 def _part_windows(found: Column) -> Column:
-    """The same of the shortest run with ``PASSAGE`` words from every part on."""
-    sized = F.filter(F.transform(found, lambda p, i: F.struct(
-        i.alias("at"), F.size(words(p["text"])).alias("n"), F.xxhash64(_bare(p["text"])).alias("hash"))), lambda p: p["n"] > 0)
-    state = lambda at, last, n, window: F.struct(at.alias("at"), last.alias("last"), n.alias("n"), window.alias("window"))
-
-    def run(p: Column, i: Column, all_parts: Column) -> Column:
+    """The same of the shortest run with ``PASSAGE`` characters from every part on."""
+    bare = F.transform(found, lambda p, i: F.struct(i.alias("at"), _bare(p["text"]).alias("text")))
+    sized = F.transform(F.filter(bare, lambda p: p["text"] != ""), lambda p: F.struct(
+        p["at"].alias("at"), F.length(p["text"]).alias("n"), F.xxhash64(p["text"]).alias("hash")))
+    window = lambda first, last, value: F.struct(first["at"].alias("at"), last.alias("last"), value.alias("window"))
+
+    def long_run(first: Column, i: Column, all_parts: Column) -> Column:
+        """Part by part; no window where the text ends before."""
+        state = lambda last, n, value: F.struct(last.alias("last"), n.alias("n"), value.alias("value"))
         return F.aggregate(
-            F.slice(all_parts, i + 1, PASSAGE), state(p["at"], p["at"], F.lit(0), F.lit(0).cast("long")),
-            lambda a, q: F.when(a["n"] >= PASSAGE, a).otherwise(
-                state(a["at"], q["at"], a["n"] + q["n"], F.xxhash64(a["window"], q["hash"]))),
-            lambda a: F.struct(a["at"].alias("at"), a["last"].alias("last"), F.when(a["n"] >= PASSAGE, a["window"]).alias("window")))
+            F.slice(all_parts, i + 1, PASSAGE), state(first["at"], F.lit(0), F.lit(0).cast("long")),
+            lambda a, q: F.when(a["n"] >= PASSAGE, a).otherwise(state(q["at"], a["n"] + q["n"], F.xxhash64(a["value"], q["hash"]))),
+            lambda a: window(first, a["last"], F.when(a["n"] >= PASSAGE, a["value"])))
+
+    def run(first: Column, i: Column, all_parts: Column) -> Column:
+        """Most runs have few parts and need no loop."""
+        n, value, short = F.lit(0), F.lit(0).cast("long"), F
+        for k in range(SHORT_RUN):
+            part = F.get(all_parts, i + k)
+            n, value = n + part["n"], F.xxhash64(value, part["hash"])
+            short = short.when(n >= PASSAGE, window(first, part["at"], value))
+        return short.otherwise(long_run(first, i, all_parts))
 
     return let(sized, lambda all_parts: F.transform(all_parts, lambda p, i: run(p, i, all_parts)))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``removed``: the ascending numbers of the parts to remove, for documents that have any."""
-    both = F.struct(F.transform(F.split(text, "\n"), _bare).alias("lines"), parts(F.col(text)).alias("parts"))
+    both = F.struct(F.transform(F.split(text, "\n"), lambda line: F.xxhash64(_bare(line))).alias("lines"), parts(F.col(text)).alias("parts"))
     found = let(both, lambda b: F.concat(_line_windows(b["lines"], b["parts"]), _part_windows(b["parts"])))
     windows = (docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
                .select(F.col(key).alias("_key"), F.explode_outer(found).alias("found")).select("_key", "found.*")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -154,6 +155,42 @@ def test_repeated_passages_within_a_line_go_too(spark):
     assert cleaned == dict(rows) | {2: f"Title\n{sentence('m')} {sentence('n')}\nEnd", 3: ""}
 
 
+def plain_windows(text: str) -> list[tuple[int, int, tuple]]:
+    """First and last part and the content of every three lines and of every shortest run of ``PASSAGE`` characters."""
+    parts = [(n, s) for n, line in enumerate(text.split("\n")) for s in (
+        re.split(r"(?<=[.!?])(?=\s)|(?<=[。！？])(?=\S)", line) if len(line) > line_dedup.PASSAGE else [line])]
+    lines, out = [x.strip() for x in text.split("\n")], []
+    for i in range(len(lines) - 2):
+        if any(lines[i:i + 3]):
+            own = [k for k, (n, _) in enumerate(parts) if i <= n < i + 3]
+            out.append((own[0], own[-1], ("lines", *lines[i:i + 3])))
+    full = [(k, s.strip()) for k, (_, s) in enumerate(parts) if s.strip()]
+    for i in range(len(full)):
+        for j in range(i + 1, len(full) + 1):
+            if sum(len(s) for _, s in full[i:j]) >= line_dedup.PASSAGE:
+                out.append((full[i][0], full[j - 1][0], ("run", *[s for _, s in full[i:j]])))
+                break
+    return out
+
+
+def test_repeated_runs_equal_a_plain_search(spark):
+    """Made-up texts from a few short and long sentences, some wide, on lines of any length."""
+    rng = random.Random(8)
+    known = [" ".join(rng.choices(["ash", "birch", "elm", "3.14", "yew"], k=rng.randint(1, 40))) + rng.choice(".!?") for _ in range(25)]
+    known += ["東京は晴れ。", "寒い！", ""]
+    texts = ["".join(rng.choice(known) + rng.choice([" ", "  ", "\n", ""]) for _ in range(rng.randint(0, 30))) for _ in range(60)]
+    first, expected = {}, defaultdict(set)
+    found = [(i, window) for i, text in enumerate(texts) for window in plain_windows(text)]
+    for i, (at, _, content) in found:
+        first[content] = min(first.get(content, (i, at)), (i, at))
+    for i, (at, last, content) in found:
+        if first[content] != (i, at):
+            expected[i] |= {*range(at, last + 1)}
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(docs).collect()} == {i: sorted(x) for i, x in expected.items()}
+    assert len(expected) > 20
+
+
 def test_sequences_hold_whole_texts_and_no_conflict(docs, empty):
     pieces, source, words = packing.pack_documents(docs, capacity=256).collect(), {r.doc_id: r.source for r in docs.collect()}, Counter()
     bins = defaultdict(list)
