@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.text import let, words, written
+from fleetlens.operators.joins import bounded_broadcast
 
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
 NAME = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|credentials?)"
@@ -118,7 +119,9 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id"
 def mask_secrets(docs: DataFrame, secrets: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``MASK``; short ones only where they are not part of a longer word."""
     alone = lambda s: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
-    by_doc = secrets.groupBy(F.col(key).alias("_key")).agg(F.collect_set("candidate").alias("_secrets"))
+    # Findings are few next to the texts, which then need no shuffle.
+    by_doc = bounded_broadcast(written(
+        secrets.groupBy(F.col(key).alias("_key")).agg(F.collect_set("candidate").alias("_secrets")), "secrets-by-document"))
     longest_first = F.transform(F.reverse(F.array_sort(F.transform(
         "_secrets", lambda s: F.struct(F.length(s).alias("n"), s.alias("s"))))), lambda x: x["s"])
     masked: Column = F.aggregate(longest_first, F.col(text), lambda t, s: F.when(
