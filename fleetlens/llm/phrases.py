@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
@@ -32,8 +33,8 @@ from pyspark.sql import functions as F
 from fleetlens.llm.text import written
 
 LONGEST = 3
-SHARD_WORDS = 6_000_000
-RANGE_BYTES = 32_000_000
+SHARD_WORDS = 4_000_000
+RANGE_BYTES = 10_000_000
 CHUNK = 4_000_000
 SAMPLES = 32
 BREAK = b"\n"
@@ -88,7 +89,11 @@ class Transducer:
     def __init__(self, labels: pa.Array, begins: np.ndarray, label: np.ndarray, count: np.ndarray, target: np.ndarray):
         self.labels, self.begins, self.label, self.count, self.target = labels, begins, label, count, target
         self.width = len(labels) + 1
-        self.keys = np.repeat(np.arange(len(begins) - 1), np.diff(begins)) * self.width + label
+
+    @cached_property
+    def keys(self) -> np.ndarray:
+        """State and label of every arc, in ascending order."""
+        return np.repeat(np.arange(len(self.begins) - 1), np.diff(self.begins)) * self.width + self.label
 
     @staticmethod
     def build(labels: pa.Array, levels: list[Level]) -> Transducer:
@@ -185,9 +190,10 @@ def union(parts: list[Transducer]) -> tuple[pa.Array, list[Level]]:
     labels, known = merged_labels([p.labels for p in parts])
     unfolded, levels = [p.levels() for p in parts], []
     nodes = [np.zeros(1, dtype=np.int64) for _ in parts]
-    for depth in range(max(map(len, unfolded), default=0)):
-        here = [i for i, own in enumerate(unfolded) if depth < len(own)]
-        columns = [(nodes[i][unfolded[i][depth][0]], known[i][unfolded[i][depth][1]], unfolded[i][depth][2]) for i in here]
+    while any(unfolded):
+        here = [i for i, own in enumerate(unfolded) if own]
+        # Each level is given up as soon as it is taken in, which halves the memory.
+        columns = [(nodes[i][parent], known[i][label], count) for i in here for parent, label, count in [unfolded[i].pop(0)]]
         level, places = combined(*map(np.concatenate, zip(*columns)), len(labels))
         for i, place in zip(here, np.split(places, np.cumsum([len(c[0]) for c in columns])[:-1])):
             nodes[i] = place
