@@ -22,3 +22,9 @@ def text_field(document: Column, name: str) -> Column:
     """A field of a variant, null unless it is a JSON string."""
     field = F.try_variant_get(document, f"$.{name}", "variant")
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(document, f"$.{name}", "string"))
+
+
+def whole_number_field(document: Column, name: str) -> Column:
+    """A field of a variant, null unless it is a whole JSON number."""
+    field = F.try_variant_get(document, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(field) == "BIGINT", F.try_variant_get(document, f"$.{name}", "bigint"))

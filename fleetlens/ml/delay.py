@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.ml.style import N_FOLDS, SEED, trip_fold
@@ -114,16 +114,19 @@ def train_delay_model(history: DataFrame, params: dict | None = None, n_folds: i
         rows.unpersist()
 
 
+def delay_inputs() -> dict[str, Column]:
+    """The model inputs of a folded trip's current state, but for the ids."""
+    last = {"tyre_tier": "tyre_tier", "engine_tier": "engine_tier", "condition_tier": "condition_tier", "road_type": "road_type",
+            "acc_tier": "acceleration_tier", "brake_tier": "brake_tier", "speed_tier": "speed_tier"}
+    return {**{name: F.col(name) for name in ("mass", "avg_speed", "avg_acceleration")},
+            "meters": F.col("distance_m"), "acc_sec": F.col("duration_s"),
+            **{name: F.col(f"last.{field}") for name, field in last.items()}}
+
+
 def live_delay_inputs(trips: DataFrame) -> DataFrame:
     """Trip-state rows shaped like the model inputs (``trips`` is the wide trip fold)."""
-    rows = trips.select(
-        "trip_id", "truck_id", "route_id", "mass", "avg_speed", "avg_acceleration",
-        F.col("distance_m").alias("meters"), F.col("duration_s").alias("acc_sec"),
-        F.col("last.tyre_tier").alias("tyre_tier"), F.col("last.engine_tier").alias("engine_tier"),
-        F.col("last.condition_tier").alias("condition_tier"), F.col("last.road_type").alias("road_type"),
-        F.col("last.acceleration_tier").alias("acc_tier"), F.col("last.brake_tier").alias("brake_tier"),
-        F.col("last.speed_tier").alias("speed_tier"))
-    return _as_double_inputs(rows)
+    return _as_double_inputs(trips.select(
+        "trip_id", "truck_id", "route_id", *[value.alias(name) for name, value in delay_inputs().items()]))
 
 
 def score_delay(trips: DataFrame, model: PipelineModel | None) -> DataFrame:

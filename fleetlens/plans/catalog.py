@@ -64,6 +64,7 @@ JOBS = {
     "downsample_track": geo.downsample_track,
     "incident_crossings": geo.incident_crossings,
     "incident_episodes": geo.incident_episodes,
+    "incident_passages": geo.incident_passages,
     "locate_on_route": geo.locate_on_route,
     "segment_lookahead": geo.segment_lookahead,
     "style_features": models.style_features,
@@ -79,6 +80,9 @@ JOBS = {
     "status_feed_export": streams.status_feed_export,
     "incident_alert_events": streams.incident_alert_events,
     "live_fleet_status": streams.live_fleet_status,
+    "live_status_feed_rows": streams.live_status_feed_rows,
+    "history_stream_tables": streams.history_stream_tables,
+    "stream_latest_per_truck": streams.stream_latest_per_truck,
     "late_reading_audit": streams.late_reading_audit,
     "export_trip_history_text": streams.export_trip_history_text,
     "export_telemetry_extract": streams.export_telemetry_extract,

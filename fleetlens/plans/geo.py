@@ -159,6 +159,11 @@ def _route_points(t: Tables) -> DataFrame:
                     F.col("distance_m").alias("d"))
 
 
+def incident_passages(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tk.incident_passages(t.traffic_fixes, t.trucks, t.incidents, t.routes)
+
+
 def locate_on_route(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return tk.locate_on_route(_route_points(t), t.routes).select("trip_id", "pos", "lat", "lon")

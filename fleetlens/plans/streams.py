@@ -8,6 +8,8 @@ production with a processing-time trigger and a Kafka source or sink.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,14 @@ from fleetlens.operators.status import current_fleet_status, latest_per_truck, s
 from fleetlens.session import run_dir
 from fleetlens.sources import exports as ex
 from fleetlens.sources.telemetry import read_table_stream
-from fleetlens.streaming import dedup, fleet_feed, incident_alerts, ingest, live
+from fleetlens.streaming import current_trucks, dedup, fleet_feed, history_tables, incident_alerts, ingest, live
 from fleetlens.streaming import trip_state as ts
 from fleetlens.plans.models import QUICK_GBT, _now
 from fleetlens.tables import Tables, table_path
 
+# Messages received before this time are left out of the view of current trucks.
+STATUS_RESET = dt.datetime(2026, 6, 3, tzinfo=dt.timezone.utc)
+
 
 def trip_state(spark: SparkSession, root: str) -> DataFrame:
     """Trip state folded from the readings stream (state kept across micro-batches)."""
@@ -91,8 +96,32 @@ def live_fleet_status(spark: SparkSession, root: str) -> DataFrame:
     stream = read_table_stream(spark, table_path(root, "readings"))
     live.run_live_fleet_status(stream, t.routes, t.trucks, baselines, t.weather_responses,
                                models_root, f"{d}/out", f"{d}/checkpoint")
-    feed = fleet_feed.read_feed(spark, f"{d}/out/feed")
-    return feed.select(F.from_json("value", live.FEED_DDL).alias("r")).select("r.*")
+    return live.served_rows(fleet_feed.read_feed(spark, f"{d}/out/feed"))
+
+
+def live_status_feed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The served status of every truck, scored with the baselines and models published as tables."""
+    t = Tables(spark, root)
+    d = run_dir(spark, "served_status")
+    build = live.published_status_builder(t.routes, t.trucks, t.weather_responses, t.published_baselines,
+                                          t.published_style_centres, t.published_delay_nodes)
+    fleet_feed.run_feed(read_table_stream(spark, table_path(root, "readings")), f"{d}/trip_state", f"{d}/feed",
+                        f"{d}/checkpoint", build)
+    return live.served_rows(fleet_feed.read_feed(spark, f"{d}/feed"))
+
+
+def history_stream_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The trip history kept from the readings stream: a snapshot per trip and six hours, labels joined on read."""
+    d = run_dir(spark, "history_tables")
+    history_tables.run_history(read_table_stream(spark, table_path(root, "readings")), Tables(spark, root).routes, d, f"{d}/checkpoint")
+    return history_tables.read_history(spark, d)
+
+
+def stream_latest_per_truck(spark: SparkSession, root: str, reset: dt.datetime = STATUS_RESET) -> DataFrame:
+    """Each truck's current message of the status feed since ``reset``."""
+    d = run_dir(spark, "current_trucks")
+    current_trucks.run_current_trucks(read_table_stream(spark, table_path(root, "status_messages")), f"{d}/trucks", f"{d}/checkpoint")
+    return current_trucks.read_current_trucks(spark, f"{d}/trucks", reset)
 
 
 def late_reading_audit(spark: SparkSession, root: str) -> DataFrame:

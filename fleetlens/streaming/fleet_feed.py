@@ -86,18 +86,3 @@ def start_feed(readings_stream: DataFrame, state_path: str, feed_path: str | Non
 def run_feed(readings_stream: DataFrame, state_path: str, feed_path: str, checkpoint: str,
              build_rows: Callable[[DataFrame, int], DataFrame], **kwargs) -> None:
     run_available(start_feed(readings_stream, state_path, feed_path, checkpoint, build_rows, **kwargs))
-
-
-def stream_latest_per_truck(feed_stream: DataFrame, since_s: int | None = None,
-                            time_field: str = "last_s") -> DataFrame:
-    """Current value per truck over a feed read as a stream (update mode).
-
-    ``since_s`` resets the view: entries whose ``time_field`` lies before it
-    are ignored, as after clearing a dashboard.
-    """
-    rows = feed_stream
-    if since_s is not None:
-        t = F.get_json_object(F.col("value"), f"$.{time_field}").cast("long")
-        rows = rows.filter(F.col("value").isNull() | (t >= since_s))
-    latest = rows.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
-    return latest.select(F.col("key").alias(KEY), "value")

@@ -24,11 +24,14 @@ from fleetlens.functions.codes import road_name, truck_type_name
 from fleetlens.functions.numeric import half_up, truncate_long
 from fleetlens.ml import delay as dl
 from fleetlens.ml import style as sy
+from fleetlens.ml.delay import delay_inputs
+from fleetlens.ml.published import STYLE_INPUTS, boosted_prediction, nearest_style, newest_version, number_or_zero
 from fleetlens.ml.registry import load_model
 from fleetlens.operators.joins import join_dimension
 from fleetlens.operators.status import (
     SERVICE_INTERVAL_KM,
     SERVICE_INTERVAL_STEP_KM,
+    capped_delay,
     latest_per_truck,
     status_from_trips,
 )
@@ -42,26 +45,16 @@ UNKNOWN_DEST = "Destination"
 # Model year the service interval is computed for.
 SERVICE_YEAR = 2020
 
-FEED_COLUMNS = (
-    "trip_id", "truck_id", "number_plate", "route_id", "departure", "arrival", "truck_type", "road_type",
-    "telemetry_lat", "telemetry_lon", "truck_speed", "truck_consumption", "truck_acceleration",
-    "avg_truck_speed", "avg_truck_acceleration", "normal_consumption",
-    "departure_time", "telemetry_timestamp", "arrival_time", "delay", "driver_duration",
-    "driver_acceleration", "driver_speed", "driver_brake", "truck_condition", "tires_efficiency",
-    "engine_efficiency", "truck_mass", "route_progress", "driver_class", "weather", "year", "arrived",
-    "next_service", "service_interval", "incident",
-)
-
-# Types of the served columns, for reading the feed back.
+# The served columns with their types, for reading the feed back.
 FEED_DDL = (
-    "trip_id string, truck_id string, number_plate string, route_id string, departure string, "
-    "arrival string, truck_type string, road_type string, telemetry_lat double, telemetry_lon double, "
-    "truck_speed double, truck_consumption double, truck_acceleration double, avg_truck_speed double, "
-    "avg_truck_acceleration double, normal_consumption double, departure_time bigint, "
-    "telemetry_timestamp bigint, arrival_time bigint, delay bigint, driver_duration bigint, "
-    "driver_acceleration int, driver_speed int, driver_brake int, truck_condition int, "
-    "tires_efficiency int, engine_efficiency int, truck_mass int, route_progress int, driver_class int, "
-    "weather int, year int, arrived int, next_service int, service_interval int, incident boolean")
+    "trip_id string, truck_id string, number_plate string, route_id string, truck_mass int, departure string, "
+    "arrival string, departure_time bigint, telemetry_timestamp bigint, arrival_time bigint, telemetry_lat double, "
+    "telemetry_lon double, truck_speed double, truck_consumption double, avg_truck_speed double, "
+    "truck_acceleration double, avg_truck_acceleration double, normal_consumption double, route_progress int, "
+    "driver_class int, delay bigint, driver_acceleration int, driver_speed int, driver_brake int, incident boolean, "
+    "truck_condition int, tires_efficiency int, engine_efficiency int, weather int, year int, arrived int, "
+    "truck_type string, driver_duration bigint, road_type string, next_service int, service_interval int")
+FEED_COLUMNS = tuple(column.split()[0] for column in FEED_DDL.split(", "))
 
 
 def snapshot_rows(trips: DataFrame) -> DataFrame:
@@ -85,11 +78,11 @@ def feed_rows(status: DataFrame, routes: DataFrame, trucks: DataFrame, weather:
     """The 36 served columns of per-truck status rows."""
     names = routes.select(F.col("route_id").alias("_rid"), "start_name", "dest_name")
     s = join_dimension(status, names, on=F.col("route_id") == F.col("_rid"))
-    body = trucks.select(F.col("truck_id").alias("_tid"), "next_service_km", "year")
+    body = trucks.select(F.col("truck_id").alias("_tid"), "next_service_km")
     s = join_dimension(s, body, on=F.col("truck_id") == F.col("_tid"))
     s = s.join(weather.select("trip_id", F.col("weather_code").alias("_wx")), on="trip_id", how="left")
     interval = (F.lit(SERVICE_INTERVAL_KM)
-                - F.lit(SERVICE_INTERVAL_STEP_KM) * (F.lit(SERVICE_YEAR) - F.col("year"))).cast("int")
+                - F.lit(SERVICE_INTERVAL_STEP_KM) * (F.lit(SERVICE_YEAR) - F.col("last.truck_year"))).cast("int")
     return s.select(
         "trip_id", "truck_id", F.col("plate").alias("number_plate"), "route_id",
         F.coalesce("start_name", F.lit(UNKNOWN_START)).alias("departure"),
@@ -100,8 +93,9 @@ def feed_rows(status: DataFrame, routes: DataFrame, trucks: DataFrame, weather:
         half_up(F.col("last.speed"), 2).alias("truck_speed"),
         half_up(F.col("last.consumption"), 2).alias("truck_consumption"),
         half_up(F.col("last.acceleration"), 2).alias("truck_acceleration"),
-        F.col("avg_speed").alias("avg_truck_speed"), F.col("avg_acceleration").alias("avg_truck_acceleration"),
-        F.col("avg_consumption").alias("normal_consumption"),
+        number_or_zero(F.col("avg_speed")).alias("avg_truck_speed"),
+        number_or_zero(F.col("avg_acceleration")).alias("avg_truck_acceleration"),
+        number_or_zero(F.col("avg_consumption")).alias("normal_consumption"),
         F.col("departure_s").alias("departure_time"), F.col("last_s").alias("telemetry_timestamp"),
         F.col("arrival_s").alias("arrival_time"), F.col("delay_s").alias("delay"),
         F.col("duration_s").alias("driver_duration"),
@@ -114,7 +108,12 @@ def feed_rows(status: DataFrame, routes: DataFrame, trucks: DataFrame, weather:
         F.coalesce(F.col("_wx"), F.lit(-1)).alias("weather"),
         F.col("last.truck_year").alias("year"), F.col("last.arrived").alias("arrived"),
         F.col("next_service_km").alias("next_service"), interval.alias("service_interval"),
-        F.col("last.incident").alias("incident"))
+        F.col("last.incident").alias("incident")).select(*FEED_COLUMNS)
+
+
+def served_rows(feed: DataFrame) -> DataFrame:
+    """The feed's JSON objects as columns."""
+    return feed.select(F.from_json("value", FEED_DDL, {"allowNonNumericNumbers": "true"}).alias("r")).select("r.*")
 
 
 def live_status_builder(spark: SparkSession, routes: DataFrame, trucks: DataFrame,
@@ -127,14 +126,35 @@ def live_status_builder(spark: SparkSession, routes: DataFrame, trucks: DataFram
         preds = dl.score_delay(trips, gbt).select("trip_id", F.col("predicted_delay_s").alias("prediction_s"))
         status = status_from_trips(trips, routes, baselines, preds, clusters)
         current = latest_per_truck(status.filter(F.col("n_arrivals") < 2))
-        points = current.select("trip_id", F.col("last.lat").alias("lat"), F.col("last.lon").alias("lon"),
-                                F.col("last.ts_ms").alias("ts_ms"))
-        points = points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-        if responses is not None:
-            weather = weather_for_points(points, responses, key="trip_id")
-        else:
-            weather = points.select("trip_id", F.lit(-1).alias("weather_code"))
-        return feed_rows(current, routes, trucks, weather)
+        return feed_rows(current, routes, trucks, last_weather(current, responses))
+    return build
+
+
+def last_weather(current: DataFrame, responses: DataFrame | None) -> DataFrame:
+    """``trip_id`` and ``weather_code`` at each trip's last position."""
+    points = current.select("trip_id", F.col("last.lat").alias("lat"), F.col("last.lon").alias("lon"),
+                            F.col("last.ts_ms").alias("ts_ms"))
+    points = points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    if responses is None:
+        return points.select("trip_id", F.lit(-1).alias("weather_code"))
+    return weather_for_points(points, responses, key="trip_id")
+
+
+def published_status_builder(routes: DataFrame, trucks: DataFrame, responses: DataFrame, baselines: DataFrame,
+                             centres: DataFrame, nodes: DataFrame):
+    """Build the per-truck feed rows with baselines and models published as tables.
+
+    The newest versions are looked up in every micro-batch. Only each truck's
+    current trip is scored.
+    """
+    def build(trips: DataFrame, batch_id: int) -> DataFrame:
+        means = newest_version(baselines).dropDuplicates(["route_id"])
+        status = status_from_trips(trips, routes, means).drop("delay_s", "driver_class")
+        current = latest_per_truck(status.filter(F.col("n_arrivals") < 2))
+        style = nearest_style(centres, {name: F.col(f"avg_{name}") for name in STYLE_INPUTS})
+        delay = capped_delay(boosted_prediction(nodes, delay_inputs()))
+        scored = current.withColumns({"driver_class": style.cast("int"), "delay_s": delay})
+        return feed_rows(scored, routes, trucks, last_weather(current, responses))
     return build
 
 

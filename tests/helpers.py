@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the result of reference SQL run in DuckDB."""
+"""Comparing results with reference SQL run in DuckDB, and landing tables as streams."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -57,3 +58,14 @@ def assert_same_rows(spark_rows, duck_rows, columns, tol=1e-6, abs_tol=None):
                 bad.append((c, ra, rb))
                 break
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def rows_of(df):
+    return normalized_rows([tuple(r) for r in df.collect()])
+
+
+def split_into_files(spark, df, folder, parts=3):
+    """Land a table as ``parts`` files in shuffled order, one per micro-batch."""
+    for i in range(parts):
+        chunk = df.filter(F.pmod(F.xxhash64("seq"), F.lit(parts)) == i).orderBy(F.rand(i))
+        chunk.coalesce(1).write.mode("append").parquet(folder)
