@@ -83,6 +83,7 @@ JOBS = {
     "live_status_feed_rows": streams.live_status_feed_rows,
     "history_stream_tables": streams.history_stream_tables,
     "stream_latest_per_truck": streams.stream_latest_per_truck,
+    "close_idle_trips": streams.close_idle_trips,
     "late_reading_audit": streams.late_reading_audit,
     "export_trip_history_text": streams.export_trip_history_text,
     "export_telemetry_extract": streams.export_telemetry_extract,

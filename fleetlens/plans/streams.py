@@ -21,7 +21,7 @@ from fleetlens.operators.status import current_fleet_status, latest_per_truck, s
 from fleetlens.session import run_dir
 from fleetlens.sources import exports as ex
 from fleetlens.sources.telemetry import read_table_stream
-from fleetlens.streaming import current_trucks, dedup, fleet_feed, history_tables, incident_alerts, ingest, live
+from fleetlens.streaming import current_trucks, dedup, fleet_feed, history_tables, idle_trips, incident_alerts, ingest, live
 from fleetlens.streaming import trip_state as ts
 from fleetlens.plans.models import QUICK_GBT, _now
 from fleetlens.tables import Tables, table_path
@@ -124,6 +124,13 @@ def stream_latest_per_truck(spark: SparkSession, root: str, reset: dt.datetime =
     return current_trucks.read_current_trucks(spark, f"{d}/trucks", reset)
 
 
+def close_idle_trips(spark: SparkSession, root: str, idle_hours: float = idle_trips.IDLE_HOURS) -> DataFrame:
+    """The final figures of every trip that has not been heard of for ``idle_hours``."""
+    d = run_dir(spark, "idle_trips")
+    idle_trips.run_idle_trips(read_table_stream(spark, table_path(root, "readings")), d, f"{d}/checkpoint", idle_hours)
+    return idle_trips.read_closed_trips(spark, d, idle_hours)
+
+
 def late_reading_audit(spark: SparkSession, root: str) -> DataFrame:
     """Lateness of readings per route and UTC day, for sizing the trip-state watermark.
 
