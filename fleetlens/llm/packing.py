@@ -12,13 +12,13 @@ Texts longer than a bin are cut into full bins and a rest. The work is dealt out
 by a hash of the document id into groups of about ``GROUP`` documents that are
 packed independently, whatever the source or cluster. Null and blank texts take
 no room and get no row. Null sources form one source; null clusters never
-conflict.
+conflict. Rows that repeat a document id, or have none, are packed one by one.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,11 +90,12 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, key: str = "doc_id
               .withColumn("n_words", F.least(F.col("size") - F.col("first_word"), F.lit(capacity)))
               .select("pack", "key", "first_word", "n_words", "source", "cluster"))
 
-    def run(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["key", "first_word"], kind="stable")
-        bins = pack(frame["n_words"].tolist(), frame["source"].tolist(), frame["cluster"].tolist(), capacity)
-        return frame[["key", "first_word", "n_words"]].assign(bin_id=[f"{frame['pack'].iloc[0]}-{b}" for b in bins])
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("key", "ascending"), ("first_word", "ascending")])
+        bins = pack(*[table[name].to_pylist() for name in ("n_words", "source", "cluster")], capacity)
+        names = pa.array([f"{table['pack'][0]}-{b}" for b in bins])
+        return table.select(["key", "first_word", "n_words"]).append_column("bin_id", names)
 
     kind = rows.schema["key"].dataType.simpleString()
-    return (pieces.groupBy("pack").applyInPandas(run, f"key {kind}, first_word long, n_words long, bin_id string")
+    return (pieces.groupBy("pack").applyInArrow(run, f"key {kind}, first_word long, n_words long, bin_id string")
             .select(F.col("key").alias(key), "bin_id", "first_word", "n_words"))

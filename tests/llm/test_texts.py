@@ -205,6 +205,13 @@ def test_sequences_hold_whole_texts_and_no_conflict(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_packing_keeps_large_ids_beside_a_missing_one(spark):
+    # Made-up ids that a floating-point number cannot hold.
+    ids = [9007199254740993, 9007199254740995, None, -1]
+    docs = spark.createDataFrame([(i, f"text {n}", f"s{n}") for n, i in enumerate(ids)], "doc_id long, text string, source string")
+    assert {r.doc_id for r in packing.pack_documents(docs).collect()} == {*ids}
+
+
 def test_near_copies_from_different_sources_are_packed_apart(spark, tmp_path):
     # Made-up texts: one of 300 words with another last word in each copy, and unrelated ones.
     text = " ".join(f"word{i}" for i in range(300))
