@@ -445,5 +445,5 @@ def mine_phrases(docs: DataFrame, least: int = 10, longest: int = LONGEST, cover
     sizes = (counted.select(F.explode(F.arrays_zip("langs", "sizes")).alias("s")).groupBy(F.col("s.langs").alias("lang"))
              .agg(F.sum("s.sizes").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (scored.join(covered, ["lang", "phrase"], "left_anti").withColumn("rank", F.row_number().over(order).cast("long"))
-            .where(F.col("rank") <= top).join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+    return (scored.join(covered, ["lang", "phrase"], "left_anti").withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= top).join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
