@@ -14,6 +14,14 @@ NO_ROAD = "NO ROAD"
 TRUCK_TYPE_NAMES = {0: "LOCAL", 1: "LONG_DISTANCE", 2: "LONG_DISTANCE_TRAILER"}
 NO_TRUCK = "NO TRUCK"
 
+# Texts of the truck detail page, by weather code, road name, truck type name and warning tier.
+WEATHER_TEXTS = dict(enumerate(("Sun", "Clouds", "Wind", "Rain", "Thunderstorm", "Fog", "Snow", "Frost", "Clear Night")))
+ROAD_TEXTS = {"URBAN": "Urban", "INTERURBAN": "Interurban", "HIGHWAY": "Highway", "FREEWAY": "Freeway",
+              "TRUCKARRIVED": "No road, pausing"}
+TRUCK_TYPE_TEXTS = {"LOCAL": "Local Delivery Truck", "LONG_DISTANCE": "Long-distance Truck",
+                    "LONG_DISTANCE_TRAILER": "Long-distance Truck with Trailer"}
+TIER_TEXTS = {0: "normal", 1: "conspicuous", 2: "bad"}
+
 # Warning tiers.
 TIER_NORMAL, TIER_CONSPICUOUS, TIER_BAD = 0, 1, 2
 

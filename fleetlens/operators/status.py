@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.codes import road_name, truck_type_name
+from fleetlens.functions.codes import (
+    ROAD_TEXTS, TIER_TEXTS, TRUCK_TYPE_TEXTS, WEATHER_TEXTS, map_code, road_name, truck_type_name,
+)
 from fleetlens.functions.numeric import div_half_up, half_up, truncate_long
 from fleetlens.operators.history import (
     DEFAULT_MEAN_ACCELERATION,
@@ -347,6 +349,21 @@ def fleet_display(status_rows: DataFrame, tz: str = "Europe/Berlin") -> DataFram
         clock(F.col("arrival_s")).alias("arrival_clock"))
 
 
+def truck_detail_labels(current: DataFrame, weather: DataFrame) -> DataFrame:
+    """Readable texts for each truck's detail page.
+
+    ``current`` holds each truck's current folded trip, ``weather`` the code at its
+    last position. A code that is missing or unknown gets a text that says so.
+    """
+    rows = current.join(weather.select("trip_id", "weather_code"), "trip_id", "left")
+    tier = lambda name: map_code(F.col(f"last.{name}_tier"), TIER_TEXTS, "-")
+    return rows.select(
+        "truck_id", map_code(F.col("weather_code"), WEATHER_TEXTS, "Unknown Weather").alias("weather_text"),
+        map_code(road_name(F.col("last.road_type")), ROAD_TEXTS, "Unknown Road").alias("road_text"),
+        map_code(truck_type_name(F.col("last.truck_type")), TRUCK_TYPE_TEXTS, "Unknown Truck Type").alias("truck_type_text"),
+        tier("condition").alias("condition_text"), tier("tyre").alias("tires_text"), tier("engine").alias("engine_text"))
+
+
 def global_rank(df: DataFrame, order: list[Column]) -> DataFrame:
     """Exact 1-based rank in ``order`` without moving all rows into one task.
 

@@ -27,6 +27,7 @@ JOBS = {
     "delay_histogram": fleet.delay_histogram,
     "fleet_display": fleet.fleet_display,
     "sort_fleet": fleet.sort_fleet,
+    "truck_detail_labels": fleet.truck_detail_labels,
     "trip_finals": fleet.trip_finals,
     "route_baselines": fleet.route_baselines,
     "delay_labels": fleet.delay_labels,

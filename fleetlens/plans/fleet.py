@@ -7,12 +7,14 @@ DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import history as hist
 from fleetlens.operators import readings as rd
 from fleetlens.operators import status as st
 from fleetlens.operators import trips as tr
-from fleetlens.tables import Tables
+from fleetlens.operators.weather import last_weather
+from fleetlens.tables import Tables, written
 
 
 def _status_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -108,6 +110,12 @@ def fleet_display(spark: SparkSession, root: str) -> DataFrame:
     return st.fleet_display(_status_rows(spark, root))
 
 
+def truck_detail_labels(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    current = written(st.latest_per_truck(tr.fold_trips(t.readings).where(F.col("n_arrivals") < 2)), "current-trips")
+    return st.truck_detail_labels(current, last_weather(current, t.weather_responses))
+
+
 def sort_fleet(spark: SparkSession, root: str) -> DataFrame:
     return st.sort_fleet(_status_rows(spark, root))
 

@@ -35,7 +35,7 @@ from fleetlens.operators.status import (
     latest_per_truck,
     status_from_trips,
 )
-from fleetlens.operators.weather import weather_for_points
+from fleetlens.operators.weather import last_weather
 from fleetlens.streaming.fleet_feed import start_feed
 from fleetlens.streaming.sinks import run_available, write_batch_partition
 
@@ -130,16 +130,6 @@ def live_status_builder(spark: SparkSession, routes: DataFrame, trucks: DataFram
     return build
 
 
-def last_weather(current: DataFrame, responses: DataFrame | None) -> DataFrame:
-    """``trip_id`` and ``weather_code`` at each trip's last position."""
-    points = current.select("trip_id", F.col("last.lat").alias("lat"), F.col("last.lon").alias("lon"),
-                            F.col("last.ts_ms").alias("ts_ms"))
-    points = points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    if responses is None:
-        return points.select("trip_id", F.lit(-1).alias("weather_code"))
-    return weather_for_points(points, responses, key="trip_id")
-
-
 def published_status_builder(routes: DataFrame, trucks: DataFrame, responses: DataFrame, baselines: DataFrame,
                              centres: DataFrame, nodes: DataFrame):
     """Build the per-truck feed rows with baselines and models published as tables.

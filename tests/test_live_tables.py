@@ -195,3 +195,19 @@ def test_late_fixes_give_the_same_events(spark, tmp_path):
                             t.incidents.where("active is null or active"), t.routes, out, str(tmp_path / "ckpt"), watermark="12 hours")
     found = {(r.trip_id, r.incident_id, r.event_type): r.event_ms - 1_000_000 + begin[r.trip_id] for r in read_events(spark, out).collect()}
     assert found == expected and expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_detail_texts_agree_with_the_served_codes(spark, folder):
+    root = data_dir(folder)
+    t = Tables(spark, root)
+    build = live.published_status_builder(t.routes, t.trucks, t.weather_responses, t.published_baselines,
+                                          t.published_style_centres, t.published_delay_nodes)
+    weather = ["Sun", "Clouds", "Wind", "Rain", "Thunderstorm", "Fog", "Snow", "Frost", "Clear Night"]
+    roads = {"URBAN": "Urban", "INTERURBAN": "Interurban", "HIGHWAY": "Highway", "FREEWAY": "Freeway", "TRUCKARRIVED": "No road, pausing"}
+    tier = lambda code: {0: "normal", 1: "conspicuous", 2: "bad"}.get(code, "-")
+    expected = {r.truck_id: (weather[r.weather] if r.weather >= 0 else "Unknown Weather", roads.get(r.road_type, "Unknown Road"),
+                             tier(r.truck_condition), tier(r.tires_efficiency), tier(r.engine_efficiency)) for r in build(fold_trips(t.readings), 0).collect()}
+    found = {r.truck_id: (r.weather_text, r.road_text, r.condition_text, r.tires_text, r.engine_text)
+             for r in fleet.truck_detail_labels(spark, root).collect()}
+    assert found == expected and found
