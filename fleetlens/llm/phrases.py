@@ -37,6 +37,7 @@ SHARD_WORDS = 4_000_000
 RANGE_BYTES = 10_000_000
 CHUNK = 4_000_000
 SAMPLES = 32
+RANKED_PARTS = 64
 BREAK = b"\n"
 # A to Z in lower case; punctuation and line ends become breaks, tabs blanks.
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 9 + b" ")
@@ -444,6 +445,8 @@ def mine_phrases(docs: DataFrame, least: int = 10, longest: int = LONGEST, cover
     covered = scored.select("lang", F.explode("covered").alias("phrase")).distinct()
     sizes = (counted.select(F.explode(F.arrays_zip("langs", "sizes")).alias("s")).groupBy(F.col("s.langs").alias("lang"))
              .agg(F.sum("s.sizes").alias("n")))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (scored.join(covered, ["lang", "phrase"], "left_anti").withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= top).join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
+    ranked = lambda rows, *group: rows.withColumn("rank", F.row_number().over(
+        Window.partitionBy("lang", *group).orderBy(F.desc("score"), F.desc("a"), "phrase"))).where(F.col("rank") <= top)
+    # The first of a language are among the first of its parts, so no task ranks a whole language.
+    parts = scored.join(covered, ["lang", "phrase"], "left_anti").withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+    return (ranked(ranked(parts, "part")).join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
