@@ -1,6 +1,6 @@
 """Publishing and loading models under a kind and minute stamp.
 
-A model version is saved as ``<root>/<kind>/<kind>_yyyy-MM-dd_HH-mm`` and then
+A model version is saved as ``<kind>_yyyy-MM-dd_HH-mm`` in a folder of its own under ``<root>/<kind>`` and then
 recorded in the manifest, so a reader never loads a half-written model. The
 loader takes the newest recorded version of a kind, or a named fallback path,
 or reports that no model exists.
@@ -13,15 +13,15 @@ import datetime as dt
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from fleetlens.sources.artifacts import newest_version, record_version, stamped_name
+from fleetlens.sources.artifacts import newest_version, record_version, stamped_name, version_path
 
 
 def publish_model(model: PipelineModel, spark: SparkSession, root: str, kind: str,
                   as_of: dt.datetime | None = None) -> str:
     as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(second=0, microsecond=0)
     name = stamped_name(kind, as_of)
-    path = f"{root.rstrip('/')}/{kind}/{name}"
-    model.write().overwrite().save(path)
+    path = version_path(root, kind, name)
+    model.write().save(path)
     record_version(spark, root, kind, name, as_of, path)
     return path
 

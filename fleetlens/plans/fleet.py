@@ -6,6 +6,8 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from fleetlens.operators import readings as rd
 from fleetlens.operators import status as st
 from fleetlens.operators import trips as tr
 from fleetlens.operators.weather import last_weather
+from fleetlens.session import published_dir
+from fleetlens.sources.artifacts import publish_table
 from fleetlens.tables import Tables, written
 
 
@@ -127,7 +131,10 @@ def trip_finals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_baselines(spark: SparkSession, root: str) -> DataFrame:
-    return hist.route_baselines(Tables(spark, root).trip_snapshots)
+    """The means of every route, as published for later jobs."""
+    now = dt.datetime.now(dt.timezone.utc).replace(second=0, microsecond=0)
+    means = hist.route_baselines(Tables(spark, root).trip_snapshots)
+    return spark.read.schema(means.schema).parquet(publish_table(means, published_dir(spark), "route_baselines", now))
 
 
 def delay_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -62,6 +62,11 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def published_dir(spark: SparkSession) -> str:
+    """Where jobs publish tables and models for later jobs to find."""
+    return f"{shared_dir(spark)}/published"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex[:12]}"

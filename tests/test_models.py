@@ -11,6 +11,8 @@ from fleetlens.ml import delay as dl
 from fleetlens.ml import sequences as sq
 from fleetlens.ml import style as sy
 from fleetlens.ml.registry import load_model, publish_model
+from fleetlens.plans import fleet, models
+from fleetlens.sources.artifacts import newest_version, read_manifest
 
 
 def test_style_model_laws_and_reload(spark, tmp_path):
@@ -75,3 +77,17 @@ def test_sequences_keep_last_steps_and_pad(spark):
     assert got[("long", 1)] == (1.0, 50.0, 50.0) and got[("long", 100)] == (1.0, 149.0, 149.0)
     assert got[("short", 2)] == (1.0, 2.0, 4.0) and got[("short", 3)] == (0.0, 0.0, 0.0)
     assert len([k for k in got if k[0] == "short"]) == 100
+
+
+def test_scoring_uses_the_model_that_an_earlier_job_published(spark, tmp_path, monkeypatch):
+    root, published = data_dir("sf0.01"), str(tmp_path)
+    for module in (models, fleet):
+        monkeypatch.setattr(module, "published_dir", lambda spark: published)
+    models.style_model_training(spark, root)
+    assert read_manifest(spark, published).count() == 1
+    assert models.score_style(spark, root).count() and read_manifest(spark, published).count() == 1
+    means = fleet.route_baselines(spark, root)
+    assert spark.read.parquet(newest_version(spark, published, "route_baselines")).count() == means.count()
+    # Two versions of one minute lie apart.
+    fleet.route_baselines(spark, root)
+    assert read_manifest(spark, published).where("kind = 'route_baselines'").select("path").distinct().count() == 2
