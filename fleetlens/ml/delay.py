@@ -55,14 +55,16 @@ def delay_feature_rows(history: DataFrame) -> DataFrame:
         F.col("last_tyre_tier").alias("tyre_tier"), F.col("last_engine_tier").alias("engine_tier"),
         F.col("last_condition_tier").alias("condition_tier"), F.col("last_road_type").alias("road_type"),
         F.col("last_acc_warn").alias("acc_tier"), F.col("last_brake_warn").alias("brake_tier"),
-        F.col("last_speed_warn").alias("speed_tier"), "delay_s")
+        F.col("last_speed_warn").alias("speed_tier"), "delay_s", "last_pct")
+
+
+def indexed_feature_rows(history: DataFrame) -> DataFrame:
+    """``delay_feature_rows`` with trucks and routes numbered by frequency."""
+    return frequency_index(frequency_index(delay_feature_rows(history), "truck_id", "truck_index"), "route_id", "route_index")
 
 
 def delay_features(history: DataFrame) -> DataFrame:
-    rows = delay_feature_rows(history)
-    rows = frequency_index(rows, "truck_id", "truck_index")
-    rows = frequency_index(rows, "route_id", "route_index")
-    return rows.select("trip_id", "batch_id", *FEATURE_ORDER, "delay_s")
+    return indexed_feature_rows(history).select("trip_id", "batch_id", *FEATURE_ORDER, "delay_s")
 
 
 def delay_pipeline(params: dict | None = None) -> Pipeline:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import importlib
 
-SQL_MODULES = ("fleet_sql", "geo_sql")
+SQL_MODULES = ("fleet_sql", "geo_sql", "driving_sql")
 
 
 def _registry() -> dict[str, str]:

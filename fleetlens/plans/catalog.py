@@ -68,12 +68,17 @@ JOBS = {
     "incident_passages": geo.incident_passages,
     "locate_on_route": geo.locate_on_route,
     "segment_lookahead": geo.segment_lookahead,
+    "recover_driven_routes": geo.recover_driven_routes,
+    "segment_speed_profile": geo.segment_speed_profile,
+    "telemetry_consistency": geo.telemetry_consistency,
+    "truck_daily_report": geo.truck_daily_report,
     "style_features": models.style_features,
     "style_model_training": models.style_model_training,
     "score_style": models.score_style,
     "delay_features": models.delay_features,
     "delay_model_training": models.delay_model_training,
     "score_delay": models.score_delay,
+    "delay_model_backtest": models.delay_model_backtest,
     "sequence_features": models.sequence_features,
     "model_publish_reload": models.model_publish_reload,
     "deduplicate_readings_stream": streams.deduplicate_readings_stream,

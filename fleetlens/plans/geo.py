@@ -7,14 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators import driven_routes as dr
 from fleetlens.operators import incidents as inc
 from fleetlens.operators import routes as rt
 from fleetlens.operators import tracks as tk
 from fleetlens.operators import vehicle as vh
 from fleetlens.operators import weather as wx
 from fleetlens.operators.trips import running_trip_values
+from fleetlens.operators.truck_days import truck_days
 from fleetlens.sources import artifacts as art
 from fleetlens.sources import route_geometry as geo
+from fleetlens.streaming.dedup import deduplicate_readings
 from fleetlens.tables import Tables
 
 # Fleet whose entities the lookup job lists, and the fleet new incident reports belong to.
@@ -172,3 +175,23 @@ def locate_on_route(spark: SparkSession, root: str) -> DataFrame:
 def segment_lookahead(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return tk.segment_lookahead(tk.locate_on_route(_route_points(t), t.routes), t.routes)
+
+
+def recover_driven_routes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return dr.driven_routes(t.readings, t.routes)
+
+
+def segment_speed_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return dr.segment_speed_profile(t.readings, t.routes)
+
+
+def telemetry_consistency(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return dr.telemetry_consistency(t.readings, t.routes)
+
+
+def truck_daily_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return truck_days(deduplicate_readings(t.readings), t.trucks)
