@@ -4,16 +4,18 @@ Two fixed rules reject short and repetitive texts. Five further measures
 (``MEASURES``) reject a document above a cutoff that is learned per stratum
 (by default the language) from labelled documents held out for that purpose.
 
-For each stratum and measure the candidate cutoffs are tested from the most
-lenient to the strictest. A cutoff passes if the exact binomial probability of
-seeing so few rejected good documents, were the true rate ``max_rejected /
-number of measures``, is at most ``error / (strata * measures)``; the sequence
-stops at the first that fails. Testing in a fixed order needs no correction
-within a sequence, and Bonferroni's correction covers the strata and measures.
-With probability ``1 - error`` the learned cutoffs therefore reject at most
-``max_rejected`` of the good documents in every stratum. Among the cutoffs that
-pass, the one that rejects most bad documents net of good ones is taken; a
-stratum with too few labels gets none and only the fixed rules apply.
+One half of the labels, over all strata, puts the levels of all measures in one
+order of harm: how many bad documents lie at or above a level for each good one.
+The other half tests each stratum's cutoffs along this order, from the most
+lenient to the strictest. A step passes if the exact binomial probability of
+seeing so few rejected good documents, were the true rate ``max_rejected``, is at
+most ``error / strata``; the sequence stops at the first that fails. Testing in an
+order fixed beforehand needs no correction within a sequence, and Bonferroni's
+correction covers the strata. With probability ``1 - error`` the learned cutoffs
+therefore reject at most ``max_rejected`` of the good documents in every stratum.
+Among the steps that pass, the one that rejects most bad documents net of good
+ones is taken; a stratum with too few labels gets none and only the fixed rules
+apply.
 
 Null texts count as empty, null strata form one stratum of their own, and
 labels that are null, or repeated with different values, are left out.
@@ -109,25 +111,40 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, key: str = "doc_id", s
              .agg(F.min("quality").alias("good"), F.max("quality").alias("_top"))
              .where(F.col("good") == F.col("_top")).drop("_top"))
     levels = F.array(*(F.struct(F.lit(name).alias("measure"), _level(name).alias("level")) for name in MEASURES))
-    counts = (measured.where(~base_failed())
-              .select(F.col(key).alias("_key"), _stratum(stratum).alias("stratum"), levels.alias("levels"))
-              .join(known, "_key").select("stratum", "good", F.inline("levels"))
-              .groupBy("stratum", "measure", "level")
-              .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")))
-    counts = written(counts, "quality-counts")
-    tests = max(1, counts.select("stratum").distinct().count() * len(MEASURES))
-    group = Window.partitionBy("stratum", "measure")
-    strict = group.orderBy(F.desc("level"))
-    tested = (counts.withColumns({
-        "n": F.sum("good").over(group), "false": F.sum("good").over(strict), "true": F.sum("bad").over(strict)})
-        .where(F.col("level") > 0)
-        .withColumn("passes", binomial_tail(F.col("false"), F.col("n"), max_rejected / len(MEASURES)) <= error / tests)
+    labelled = written(
+        measured.where(~base_failed()).select(F.col(key).alias("_key"), _stratum(stratum).alias("stratum"), levels.alias("levels"))
+        .join(known, "_key").withColumn("sorts", F.pmod(F.xxhash64("_key"), F.lit(2)) == 0), "labelled-measures")
+    harm = _order_of_harm(labelled.where("sorts"))
+    reached = F.array_max(F.transform(F.filter("steps", lambda s: s["level"] <= F.col("level")), lambda s: s["harm"]))
+    # Documents repeated under one id count once each.
+    held = (labelled.where(~F.col("sorts")).select("stratum", "good", F.monotonically_increasing_id().alias("row"), F.inline("levels"))
+            .join(F.broadcast(harm), "measure", "left").groupBy("row", "stratum", "good").agg(F.max(reached).alias("harm"))
+            .groupBy("stratum", "harm").agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")))
+    held = written(held, "quality-counts")
+    tests = max(1, held.select("stratum").distinct().count())
+    strict = Window.partitionBy("stratum").orderBy(F.desc_nulls_last("harm"))
+    tested = (held.withColumns({
+        "n": F.sum("good").over(Window.partitionBy("stratum")), "false": F.sum("good").over(strict), "true": F.sum("bad").over(strict)})
+        .where(F.col("harm").isNotNull())
+        .withColumn("passes", binomial_tail(F.col("false"), F.col("n"), max_rejected) <= error / tests)
         .withColumn("passes", F.min("passes").over(strict))
         .where(F.col("passes") & (F.col("true") > F.col("false"))))
-    best = tested.groupBy("stratum", "measure").agg(
-        F.max_by("level", F.struct(F.col("true") - F.col("false"), F.col("level"))).alias("level"))
-    return best.groupBy("stratum").agg(
-        F.map_from_entries(F.collect_list(F.struct("measure", "level"))).alias("cutoffs"))
+    best = tested.groupBy("stratum").agg(F.max_by("harm", F.struct(F.col("true") - F.col("false"), F.col("harm"))).alias("least"))
+    cutoff = F.array_min(F.transform(F.filter("steps", lambda s: s["harm"] >= F.col("least")), lambda s: s["level"]))
+    return (best.withColumn("measure", F.explode(F.array(*map(F.lit, MEASURES)))).join(F.broadcast(harm), "measure")
+            .select("stratum", "measure", cutoff.alias("level")).where(F.col("level").isNotNull())
+            .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("measure", "level"))).alias("cutoffs")))
+
+
+def _order_of_harm(labelled: DataFrame) -> DataFrame:
+    """``measure`` and ``steps``: its levels, each with the bad documents per good one there or above; never falling."""
+    above = Window.partitionBy("measure").orderBy(F.desc("level"))
+    up_to = Window.partitionBy("measure").orderBy("level")
+    counts = labelled.select("good", F.inline("levels")).groupBy("measure", "level").agg(
+        F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
+    steps = (counts.withColumn("harm", (F.sum("bad").over(above) + 1) / (F.sum("good").over(above) + 1)).where("level > 0")
+             .withColumn("harm", F.max("harm").over(up_to)))
+    return written(steps.groupBy("measure").agg(F.collect_list(F.struct("level", "harm")).alias("steps")), "order-of-harm")
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
