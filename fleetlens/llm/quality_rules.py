@@ -113,11 +113,11 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, key: str = "doc_id", s
     levels = F.array(*(F.struct(F.lit(name).alias("measure"), _level(name).alias("level")) for name in MEASURES))
     labelled = written(
         measured.where(~base_failed()).select(F.col(key).alias("_key"), _stratum(stratum).alias("stratum"), levels.alias("levels"))
-        .join(known, "_key").withColumn("sorts", F.pmod(F.xxhash64("_key"), F.lit(2)) == 0), "labelled-measures")
+        .join(known, "_key").withColumns({"sorts": F.pmod(F.xxhash64("_key"), F.lit(2)) == 0, "row": F.monotonically_increasing_id()}),
+        "labelled-measures")
     harm = _order_of_harm(labelled.where("sorts"))
     reached = F.array_max(F.transform(F.filter("steps", lambda s: s["level"] <= F.col("level")), lambda s: s["harm"]))
-    # Documents repeated under one id count once each.
-    held = (labelled.where(~F.col("sorts")).select("stratum", "good", F.monotonically_increasing_id().alias("row"), F.inline("levels"))
+    held = (labelled.where(~F.col("sorts")).select("stratum", "good", "row", F.inline("levels"))
             .join(F.broadcast(harm), "measure", "left").groupBy("row", "stratum", "good").agg(F.max(reached).alias("harm"))
             .groupBy("stratum", "harm").agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")))
     held = written(held, "quality-counts")

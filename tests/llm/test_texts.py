@@ -313,6 +313,8 @@ def test_learned_cutoffs_reject_few_good_documents(spark, empty):
     held = quality_rules.judge(table.where("doc_id % 3 > 0"), cutoffs)
     rejected = {r.quality: r.share for r in held.groupBy("quality").agg(F.avg((~F.col("kept")).cast("int")).alias("share")).collect()}
     assert rejected[1] <= 0.05 and rejected[0] > 0.5
+    few = table.where("doc_id < 100").select("doc_id", "quality")  # about 45 good ones to test with, where 59 are needed
+    assert quality_rules.learn_cutoffs(table.drop("quality"), few).count() == 0
     measured = quality_rules.measure_text(empty)
     assert quality_rules.judge(measured, quality_rules.learn_cutoffs(measured, table.select("doc_id", "quality"))).count() == 0
 
