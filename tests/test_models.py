@@ -60,6 +60,28 @@ def test_delay_model_beats_the_mean_on_a_planted_signal(spark):
     assert folds.filter("n > 1").count() == 0
 
 
+def many_trucks(spark):
+    """Made-up history of 100 trucks with three trips each; odd trucks take 400 s longer."""
+    trip = F.col("id")
+    truck = trip % 100
+    return spark.range(300).select(
+        F.format_string("trip%d", trip).alias("trip_id"), F.lit(0).cast("long").alias("batch_id"),
+        F.format_string("truck%02d", truck).alias("truck_id"), F.lit("route").alias("route_id"), F.lit(20000.0).alias("mass"),
+        *[F.lit(1.0).alias(f"avg_{name}") for name in ("speed", "acceleration", "consumption")],
+        *[F.lit(1).alias(f"last_{name}") for name in ("tyre_tier", "engine_tier", "condition_tier", "road_type")],
+        F.lit(600).cast("long").alias("acc_sec"), F.lit("[0.5]").alias("ts_distance_pct"),
+        *[F.lit("[1]").alias(f"ts_{name}") for name in ("acc_meters", "acc_warn", "brake_warn", "speed_warn")],
+        (1000 + 400 * (truck % 2)).cast("long").alias("label_final_acc_sec"), F.timestamp_seconds(trip).alias("snapshot_ts"))
+
+
+def test_bins_of_the_delay_model_do_not_grow_with_the_fleet(spark):
+    model, preds, rmse = dl.train_delay_model(many_trucks(spark), {"maxIter": 2, "maxDepth": 2, "stepSize": 0.1})
+    assert model.stages[-1].getMaxBins() == dl.GBT_DEFAULTS["maxBins"]
+    assert preds.count() == 300 and preds.where("predicted_delay_s is null").count() == 0
+    # The delay depends on the truck alone, so trucks still have to be told apart.
+    assert rmse < 150
+
+
 def test_delay_scores_without_model_are_zero(spark):
     trips = spark.createDataFrame([("t",)], "trip_id string")
     assert dl.score_delay(trips, None).first()["predicted_delay_s"] == 0.0
