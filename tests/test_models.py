@@ -87,6 +87,21 @@ def test_delay_scores_without_model_are_zero(spark):
     assert dl.score_delay(trips, None).first()["predicted_delay_s"] == 0.0
 
 
+def test_delay_of_unseen_trucks_lies_between_the_known_ones(spark, tmp_path):
+    rows = dl._as_double_inputs(dl.delay_feature_rows(many_trucks(spark)))
+    ordered = {"truck_id": dl.ordered_ids(rows, "truck_id")}
+    publish_model(dl.delay_pipeline({"maxIter": 1, "maxDepth": 1}, ordered).fit(rows), spark, str(tmp_path), "gbt")
+    last = ", ".join(f"'{name}', 1" for name in (
+        "tyre_tier", "engine_tier", "condition_tier", "road_type", "acceleration_tier", "brake_tier", "speed_tier"))
+    trips = spark.createDataFrame([("early", "truck00"), ("late", "truck01"), ("unseen", "other"), ("null", None)],
+                                  "trip_id string, truck_id string").selectExpr(
+        "*", "'route' AS route_id", "20000D AS mass", "1D AS avg_speed", "1D AS avg_acceleration", "1 AS distance_m",
+        "600 AS duration_s", f"named_struct({last}) AS last")
+    scored = dict(dl.score_delay(trips, load_model(spark, str(tmp_path), "gbt")).collect())
+    assert scored["early"] < -150 and scored["late"] > 150
+    assert scored["early"] <= scored["unseen"] == scored["null"] <= scored["late"]
+
+
 def test_sequences_keep_last_steps_and_pad(spark):
     long_series = "[" + ", ".join(str(i) for i in range(150)) + "]"
     flags = "[" + ", ".join(["True"] * 150) + "]"
