@@ -2,8 +2,7 @@
 
 Route edges are listed per route and grid cell, so a reading meets only the edges
 around it, through an equi-join on the cell. How far a reading is from a given
-route has no limit; there the edges that can be nearest are first narrowed down
-once per cell and route, however many readings lie in the cell.
+route has no limit; there every different position meets all edges of that route.
 
 Readings without a position (null or NaN ``lat`` or ``lon``) are on no route.
 """
@@ -155,22 +154,18 @@ def segment_speed_profile(readings: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def distances_off_route(points: DataFrame, routes: DataFrame) -> DataFrame:
-    """``points`` (``route_id``, ``lat``, ``lon``) that have a position and a known route, with ``off_m``.
+    """The different rows of ``points`` with a position and a known route: how many are alike (``n``), and ``off_m``.
 
-    An edge can be nearest to a point of a cell only if it is no further from the
-    cell's centre than the nearest one there plus the cell's diagonal.
+    ``points`` has ``route_id``, ``lat`` and ``lon``; other columns are kept. A position
+    is compared with each edge of its route as the edges pass by, and only the least
+    distance is kept, so that shuffles carry positions and never edges.
     """
-    points = _with_cell(points.where(_has_position()))
-    centre = ((F.col("ci") + 0.5) * CELL_DEG, (F.col("cj") + 0.5) * CELL_DEG - 180)
-    diagonal = CELL_DEG * METRES_PER_DEGREE * math.sqrt(2) * 1.01
-    edges = route_edges(routes).select("route_id", *EDGE)
-    from_centre = join_dimension(points.select("route_id", "ci", "cj").distinct(), edges, on="route_id", how="inner").select(
-        "route_id", "ci", "cj", point_segment_distance(*centre, *[F.col(c) for c in EDGE[1:]]).alias("m"), F.struct(*EDGE).alias("edge"))
-    cells = (from_centre.groupBy("route_id", "ci", "cj")
-             .agg(F.min("m").alias("least"), F.collect_list(F.struct("m", "edge")).alias("all"))
-             .select("route_id", "ci", "cj", F.filter("all", lambda x: x["m"] <= F.col("least") + diagonal)["edge"].alias("edges")))
-    off = F.array_min(F.transform("edges", lambda e: _distance_to(e, F.col("lat"), F.col("lon"))))
-    return points.join(cells, ["route_id", "ci", "cj"]).withColumn("off_m", off).drop("ci", "cj", "edges")
+    columns = points.columns
+    positions = points.where(_has_position()).groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    edges = route_edges(routes).select("route_id", *EDGE[1:])
+    distance = point_segment_distance(*[F.col(c) for c in ("lat", "lon", *EDGE[1:])])
+    return (join_dimension(positions, edges, on="route_id", how="inner")
+            .groupBy(*columns).agg(F.first("n").alias("n"), F.min(distance).alias("off_m")))
 
 
 def telemetry_consistency(readings: DataFrame, routes: DataFrame) -> DataFrame:
@@ -191,5 +186,5 @@ def telemetry_consistency(readings: DataFrame, routes: DataFrame) -> DataFrame:
         (F.max("gap") / 1000).alias("max_gap_s"))
     points = r.select("trip_id", "lat", "lon").join(trips.select("trip_id", "route_id"), "trip_id")
     off = distances_off_route(points, routes).groupBy("trip_id").agg(
-        F.count(F.when(F.col("off_m") > OFF_ROUTE_M, True)).alias("n_off"), F.max("off_m").alias("max_off_m"))
+        F.sum(F.when(F.col("off_m") > OFF_ROUTE_M, F.col("n")).otherwise(0)).alias("n_off"), F.max("off_m").alias("max_off_m"))
     return trips.join(off, "trip_id", "left")

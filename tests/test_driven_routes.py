@@ -55,6 +55,15 @@ def test_the_driven_route_follows_the_positions(spark):
     assert math.isclose(regular["lost"][4], haversine(40.0, 10.0, 50.0, 10.0), rel_tol=1e-6)
 
 
+def test_distances_off_a_route_take_each_position_once(spark):
+    # Made-up positions: a truck parked off its route, one on it, one without a position, one on an unknown route.
+    rows = [("parked", "there", 49.99, 10.03)] * 3 + [("on", "there", 50.0, 10.03), ("none", "there", None, 1.0), ("odd", "?", 50.0, 10.0)]
+    points = spark.createDataFrame(rows, "trip_id string, route_id string, lat double, lon double")
+    got = {r.trip_id: r for r in dr.distances_off_route(points, _routes(spark)).collect()}
+    assert {name: r.n for name, r in got.items()} == {"parked": 3, "on": 1}
+    assert math.isclose(got["parked"].off_m, haversine(49.99, 10.03, 50.0, 10.03), rel_tol=1e-6) and got["on"].off_m < 0.01
+
+
 def test_no_readings_and_no_routes(spark):
     none = spark.createDataFrame([], READING)
     assert dr.driven_routes(none, _routes(spark)).count() == dr.telemetry_consistency(none, _routes(spark)).count() == 0
