@@ -82,6 +82,19 @@ def test_bins_of_the_delay_model_do_not_grow_with_the_fleet(spark):
     assert rmse < 150
 
 
+def test_trees_read_a_table_without_ids_and_keep_categories(spark, monkeypatch):
+    rows = dl._as_double_inputs(dl.delay_feature_rows(many_trucks(spark).where("truck_id < 'truck20'"))).cache()
+    params, read, fit = {"maxIter": 2, "maxDepth": 2, "stepSize": 0.1}, [], dl.GBTRegressor.fit
+    whole = dl.delay_pipeline(params).fit(rows)
+    monkeypatch.setattr(dl.GBTRegressor, "fit", lambda self, table: read.append(table.columns) or fit(self, table))
+    dl.train_delay_model(many_trucks(spark), params, n_folds=2)
+    assert read == [["features", "delay_s"]] * 3
+    # Few trucks are categories, which trees split by sets.
+    model = dl.fit_delay_model(rows, params)
+    assert " in {" in model.stages[-1].toDebugString
+    assert model.stages[-1].toDebugString.split("\n")[1:] == whole.stages[-1].toDebugString.split("\n")[1:]
+
+
 def test_delay_scores_without_model_are_zero(spark):
     trips = spark.createDataFrame([("t",)], "trip_id string")
     assert dl.score_delay(trips, None).first()["predicted_delay_s"] == 0.0
