@@ -84,6 +84,16 @@ def test_grammar_gives_any_range_back(ids):
     assert len(ids) < 1000 or len(sequence) < len(ids)
 
 
+def test_blocks_look_nested_rules_up_in_one_step():
+    # Each rule adds one id to the one before it, 3,000 deep.
+    rules = np.array([(5, 6), *((99 + i, i % 100) for i in range(1, 3000))], dtype="<u2")
+    spans, sequence = np.arange(2, 3002, dtype="<u4"), np.array([7, 3099, 8], dtype="<u2")
+    block = token_files.Block(100, rules.tobytes(), spans.tobytes(), sequence.tobytes())
+    whole = [7, 5, 6, *(i % 100 for i in range(1, 3000)), 8]
+    assert block.tokens(0, 3003).tolist() == whole and block.tokens(1500, 1510).tolist() == whole[1500:1510]
+    assert len(block.expanded) == 100 + spans.sum()
+
+
 def test_near_duplicate_groups_equal_all_pairs(docs, empty):
     marks = simhash_dedup.fingerprints(docs)
     found = marks.join(simhash_dedup.near_groups(marks), "fingerprint").collect()
