@@ -201,6 +201,15 @@ def test_repeated_runs_equal_a_plain_search(spark):
     assert len(expected) > 20
 
 
+def test_runs_of_many_short_parts_are_found(spark):
+    """Made-up sentences, so short that a run takes more than 16, between others; and one run that the text's end cuts off."""
+    passage = " ".join(f"{chr(97 + i % 26)}{i}." for i in range(60))
+    rows = [(1, f"Ash one. {passage} Elm."), (2, f"Birch two. {passage} Yew."), (3, passage[:140]), (4, passage[:140])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert len(plain_windows(passage)) > 10 and all(last - at > 16 for at, last, _ in plain_windows(passage))
+    assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(docs).collect()} == {2: [*range(1, 61)]}
+
+
 def test_sequences_hold_whole_texts_and_no_conflict(docs, empty):
     pieces, source, words = packing.pack_documents(docs, capacity=256).collect(), {r.doc_id: r.source for r in docs.collect()}, Counter()
     bins = defaultdict(list)
