@@ -73,6 +73,15 @@ def test_equal_states_are_stored_once():
     assert len(found.label) < sum(len(level[0]) for level in levels)
 
 
+def test_stored_counts_take_few_bytes():
+    words = np.tile([0, 1, 2, -1], 300)
+    built = phrases.Transducer.build(pa.array([b"a", b"b", b"c"]), phrases.count_phrases(words, 3, 3))
+    row = phrases.rows_of([built.row(0, phrases.OWN)])
+    back = phrases.Transducer.of_row(row, 0)
+    assert all((getattr(built, name) == getattr(back, name)).all() for name in phrases.ARCS)
+    assert [len(row[name][0].as_py()) // len(built.label) for name in ("label", "count", "target")] == [1, 2, 1]
+
+
 def test_hilbert_curve_takes_single_steps():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = curve_packing.hilbert_keys(cells, bits=3)
