@@ -425,3 +425,11 @@ def test_words_encode_as_whole_texts_do():
     for text in ("İ, İ' x", "Ünder$$$ é,. é!", "it's 'twas a-b 42.", "中… 中…, ǅ² σς.", ""):
         ids = np.frombuffer(known.text(text.encode()), dtype="<u2").tolist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_words_are_remembered_beside_their_vocabulary():
+    with open(VOCABULARY, encoding="utf-8") as file:
+        shared = {"vocabulary": file.read()}
+    ids = token_files.known_words(shared).text(b"ash birch")
+    assert {b"ash", b"birch"} <= token_files.known_words(shared).keys()
+    assert token_files.known_words(shared).text(b"birch ash") != ids
