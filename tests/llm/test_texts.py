@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -427,6 +428,22 @@ def test_words_encode_as_whole_texts_do():
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_are_encoded_together_as_each_by_itself(monkeypatch):
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    known = token_files.WordIds(tokenizer)
+    monkeypatch.setattr(token_files, "REMEMBERED", 50)
+    # Made-up texts; some letters have an accent that joins them only in lower case.
+    texts = [*made_up_texts(), "H\u0331a T\u0308 o\u0308l \u00d6L", "oak, oak. oak <|endoftext|> OAK", "\u1e96 \u2026. x\u2026."]
+    for _ in range(2):
+        found = known.texts(pa.array([t if t is None else t.encode() for t in texts], pa.binary()))
+        assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == [
+            tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    # Symbols after a word do not make it another word to remember.
+    known = token_files.WordIds(tokenizer)
+    known.text(b"oak oak, oak. (oak)")
+    assert {b"oak", b",", b"."} <= known.keys() and b"oak," not in known
+
+
 def test_words_are_remembered_beside_their_vocabulary():
     with open(VOCABULARY, encoding="utf-8") as file:
         shared = {"vocabulary": file.read()}
