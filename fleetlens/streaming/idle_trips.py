@@ -53,7 +53,7 @@ def add_readings(held: dict | None, readings: pd.DataFrame, idle_us: int) -> tup
         if [int(first.ts_ms), int(first.seq)] < held["first"]:
             held |= {"first": [int(first.ts_ms), int(first.seq)], "truck_id": first.truck_id}
         if [int(last.ts_ms), int(last.seq)] > held["last"]:
-            held |= {"last": [int(last.ts_ms), int(last.seq)], "arrived": last.arrived_text == ARRIVED}
+            held |= {"last": [int(last.ts_ms), int(last.seq)], "arrived": bool(last.arrived)}
         held |= {"hundredths": held["hundredths"] + int(taken["hundredths"].sum()), "n_readings": held["n_readings"] + len(taken),
                  "heard_us": int(taken["received_us"].iloc[-1])}
     return held | {"closed": bool(late.any())}, readings[late]
@@ -87,9 +87,11 @@ def closer(idle_us: int):
 def run_idle_trips(readings_stream: DataFrame, out: str, checkpoint: str, idle_hours: float = IDLE_HOURS) -> None:
     """Take in all readings available now, then stop (restartable from ``checkpoint``)."""
     metres = F.coalesce(hundredths(interval_m(F.col("interval_speed"), F.col("interval_s"))), F.lit(0).cast("long"))
-    rows = dedupe_stream(readings_stream, WATERMARK).select(
-        "trip_id", "truck_id", "seq", "ts_ms", "arrived_text", metres.alias("hundredths"),
-        F.unix_micros("received_ts").alias("received_us"), "received_ts")
+    # Readings are shuffled by offset and then by trip, so what the figures need is worked out before.
+    needed = readings_stream.select(
+        "trip_id", "truck_id", "seq", "ts_ms", F.col("arrived_text").eqNullSafe(ARRIVED).alias("arrived"),
+        metres.alias("hundredths"), "received_ts")
+    rows = dedupe_stream(needed, WATERMARK).withColumn("received_us", F.unix_micros("received_ts"))
     updates = rows.groupBy("trip_id").applyInPandasWithState(
         closer(int(idle_hours * 3_600_000_000)), ROWS, "held string", "append", GroupStateTimeout.EventTimeTimeout)
 
