op11_phrase_collocations: cutting phrases no longer converts them for every bound

Symptom: Cutting a shard's phrases at the bounds took longer the more ranges there were, and ranges grow with the texts.
Evidence: In one process, cutting one shard of 4.6 million words took 1.9 CPU seconds for 86 ranges and 5.2 for 600. Most of the latter went into searches for bounds: the number sought had another type than the phrases, so each search converted a whole level.
Fix: Bounds are searched for in the type of the phrases.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 578 -> 640 s, shuffle 1.72 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 134 -> 168 MB; at 6 GB of input CPU 8463 -> 5005 s, shuffle 22.27 -> 13.93 GB, spill 0.00 -> 0.00 GB, read 18.78 -> 18.72 GB, longest task 162 -> 74 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 0.6 GB of input CPU 307 -> 295 s, shuffle 0.43 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.55 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -246,10 +246,11 @@ def cut(labels: pa.Array, levels: list[Level], bounds: list[tuple[bytes, ...]])
     for b, bound in enumerate(bounds):
         at, exact = 0, True
         for depth, (parent, label, _) in enumerate(levels):
-            low, high = np.searchsorted(parent, [at, at + exact])
+            # Numbers of another type would make every search convert the whole level.
+            low, high = np.searchsorted(parent, np.array([at, at + exact], dtype=parent.dtype))
             if exact:
                 number = bisect_left(words, bound[depth])
-                low += np.searchsorted(label[low:high], number)
+                low += np.searchsorted(label[low:high], label.dtype.type(number))
                 exact = bool(low < high and number < len(words) and words[number] == bound[depth] and label[low] == number)
             at = int(low)
             starts[depth][b + 1] = at + (exact and depth < len(bound) - 1)

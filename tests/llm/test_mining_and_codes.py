@@ -82,6 +82,16 @@ def test_stored_counts_take_few_bytes():
     assert [len(row[name][0].as_py()) // len(built.label) for name in ("label", "count", "target")] == [1, 2, 1]
 
 
+def test_cutting_searches_levels_in_their_own_type(monkeypatch):
+    """Otherwise every search converts a whole level, and cutting costs shards times ranges."""
+    levels = phrases.count_phrases(np.tile([0, 1, 2, -1], 5), 3, 3)
+    kinds, search = [], np.searchsorted
+    monkeypatch.setattr(phrases, "selected", lambda labels, part: part)
+    monkeypatch.setattr(np, "searchsorted", lambda a, v: kinds.append((a.dtype, np.asarray(v).dtype)) or search(a, v))
+    assert len(list(phrases.cut(pa.array([b"a", b"b", b"c"]), levels, [(b"a", b"b", b"c"), (b"b", b"c", b"")]))) == 3
+    assert set(kinds) == {(np.dtype(np.int32), np.dtype(np.int32))}
+
+
 def test_hilbert_curve_takes_single_steps():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = curve_packing.hilbert_keys(cells, bits=3)
