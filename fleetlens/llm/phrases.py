op11_phrase_collocations: pieces name their words in one text and take less shuffle

Symptom: Shuffled bytes grew faster than the texts.
Evidence: More texts mean more ranges, and every piece of a shard names its words anew. For one shard cut into 86 ranges, the words took 16 of 33 MB after compression and the places where states begin another 4 MB.
Fix: A piece stores its words as one text parted by blanks instead of an array, and how many arcs each state has instead of where they begin. Names of languages are quoted, so they may still hold blanks.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 578 -> 640 s, shuffle 1.72 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 134 -> 168 MB; at 6 GB of input CPU 8463 -> 5005 s, shuffle 22.27 -> 13.93 GB, spill 0.00 -> 0.00 GB, read 18.78 -> 18.72 GB, longest task 162 -> 74 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 0.6 GB of input CPU 307 -> 295 s, shuffle 0.43 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.55 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -13,8 +13,10 @@ counts of all phrases of up to ``LONGEST`` words live in weighted acyclic automa
 * Frequent phrases ask for the counts of their parts: the parts form an automaton too,
   which is cut at the same bounds and composed with the transducer of each range.
 
-Labels are words with their language, so every language has its own counts. Null texts
-count as empty, null languages as ``und``. Rows that repeat a key are all counted.
+Labels are words with their language, so every language has its own counts. Pieces of
+transducers are stored with their labels as one text, which compresses well: the more
+ranges there are, the more pieces name the same words. Null texts count as empty, null
+languages as ``und``. Rows that repeat a key are all counted.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import combinations
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +49,7 @@ ARCS = ("begins", "label", "count", "target")
 # In place of an asking range: the counts of a range itself, and answers to its questions.
 OWN, ANSWER = -1, -2
 COLUMNS = ["range", "asker", "labels", *ARCS]
-SCHEMA = "range int, asker int, labels array<binary>, begins binary, label binary, count binary, target binary"
+SCHEMA = "range int, asker int, labels binary, begins binary, label binary, count binary, target binary"
 FOUND = "lang string, phrase string, a long, l long, r long, score long, covered array<string>"
 
 # One level of sorted phrases: the number of the phrase without its last word on the level
@@ -164,16 +167,21 @@ class Transducer:
         return Transducer.build(asked.labels, levels)
 
     def row(self, place: int, asker: int) -> list:
-        """The arcs' numbers take as many bytes as the largest of their kind needs."""
+        """Labels are parted by blanks, and states given by how many arcs they have.
+
+        The arcs' numbers take as many bytes as the largest of their kind needs.
+        """
         arcs = [x.astype(np.min_scalar_type(int(x.max(initial=0)))).tobytes() for x in (self.label, self.count, self.target)]
-        return [place, asker, self.labels, self.begins.astype("<u4").tobytes(), *arcs]
+        labels = pc.binary_join(pa.ListArray.from_arrays([0, len(self.labels)], self.labels), b" ")[0].as_py()
+        return [place, asker, labels, np.diff(self.begins).astype("<u4").tobytes(), *arcs]
 
     @staticmethod
     def of_row(table: pa.Table | pa.RecordBatch, i: int) -> Transducer:
-        begins, *arcs = [table[name][i].as_py() for name in ARCS]
-        begins = np.frombuffer(begins, dtype="<u4").astype(np.int64)
+        sizes, *arcs = [table[name][i].as_py() for name in ARCS]
+        begins = np.r_[0, np.cumsum(np.frombuffer(sizes, dtype="<u4"), dtype=np.int64)]
         arcs = [np.frombuffer(x, dtype=f"<u{len(x) // max(1, begins[-1]) or 1}").astype(np.int64) for x in arcs]
-        return Transducer(table["labels"][i].values, begins, *arcs)
+        labels = table["labels"][i]
+        return Transducer(pc.split_pattern(labels, b" ").values if labels.as_py() else pa.array([], pa.binary()), begins, *arcs)
 
 
 def equal_states(first: np.ndarray, size: np.ndarray, *arcs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -320,9 +328,19 @@ def wanted_parts(levels: list[Level], width: int) -> list[Level]:
     return [level for level in out if len(level[0])]
 
 
+def prefix(lang: str) -> bytes:
+    """What the labels of a language begin with; quoted, because labels hold no blanks."""
+    return quote(lang).encode() + BREAK
+
+
+def lang_and_word(label: bytes) -> tuple[str, bytes]:
+    lang, word = label.split(BREAK, 1)
+    return unquote(lang.decode()), word
+
+
 def labelled(lang: str, words: pa.Array) -> pa.Array:
     """Labels of the words of one language."""
-    return pc.binary_join_element_wise(pa.scalar(lang.encode() + BREAK, pa.binary()), words, pa.scalar(b"", pa.binary()))
+    return pc.binary_join_element_wise(pa.scalar(prefix(lang), pa.binary()), words, pa.scalar(b"", pa.binary()))
 
 
 def split_words(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -370,13 +388,9 @@ def shard_counter(bounds: list[tuple[bytes, ...]], longest: int):
 
 
 def rows_of(rows: list[list]) -> pa.RecordBatch:
-    kinds = [pa.int32(), pa.int32(), pa.list_(pa.binary()), *[pa.binary()] * 4]
+    kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
     columns = list(zip(*rows)) if rows else [[] for _ in kinds]
-    labels = pa.ListArray.from_arrays(
-        pa.array(np.r_[0, np.cumsum([len(x) for x in columns[2]])].astype(np.int32)),
-        pa.concat_arrays(columns[2]) if rows else pa.array([], pa.binary()))
-    arrays = [labels if i == 2 else pa.array(column, kind) for i, (column, kind) in enumerate(zip(columns, kinds))]
-    return pa.RecordBatch.from_arrays(arrays, COLUMNS)
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], COLUMNS)
 
 
 def phrase_bounds(texts: DataFrame, longest: int) -> list[tuple[bytes, ...]]:
@@ -394,7 +408,7 @@ def phrase_bounds(texts: DataFrame, longest: int) -> list[tuple[bytes, ...]]:
                 text = text.translate(FOLD)
                 begin = text.rfind(b" ", 0, int(spot * len(text))) + 1
                 words = text[begin:begin + 1000].replace(BREAK, b" ").split()[:longest]
-                found.append([lang.encode() + BREAK + w for w in words] + [b""] * (longest - len(words)))
+                found.append([prefix(lang) + w for w in words] + [b""] * (longest - len(words)))
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.binary()))], ["phrase"])
 
     chance = F.rand(5) * F.lit(float(total)) < size * F.lit(float(SAMPLES * ranges))
@@ -422,7 +436,7 @@ def mine_phrases(docs: DataFrame, least: int = 10, longest: int = LONGEST, cover
         sizes: dict[str, int] = {}
         for _, word, count in levels[:1]:
             for name, n in zip(labels.take(pa.array(word)).to_pylist(), count.tolist()):
-                lang = name.rsplit(BREAK, 1)[0].decode()
+                lang, _ = lang_and_word(name)
                 sizes[lang] = sizes.get(lang, 0) + n
         rows = rows_of([selected(labels, frequent(levels, least)).row(table["range"][0].as_py(), OWN)])
         return (pa.Table.from_batches([rows]).append_column("langs", pa.array([list(sizes)], pa.list_(pa.string())))
@@ -430,7 +444,7 @@ def mine_phrases(docs: DataFrame, least: int = 10, longest: int = LONGEST, cover
 
     counted = written(texts.mapInArrow(shard_counter(bounds, longest), SCHEMA).groupBy("range").applyInArrow(
         add_up, SCHEMA + ", langs array<string>, sizes array<long>"), "phrase-counts")
-    known = counted.where(F.size("labels") > 0).select(*COLUMNS)
+    known = counted.where(F.octet_length("labels") > 0).select(*COLUMNS)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -452,7 +466,7 @@ def mine_phrases(docs: DataFrame, least: int = 10, longest: int = LONGEST, cover
         labels, levels = union(Transducer.of_row(table, i) for i, kind in enumerate(kinds) if kind == ANSWER)
         parts = Transducer.build(labels, levels)
         known = pc.index_in(own.labels, labels).fill_null(-1).to_numpy().astype(np.int64)
-        names = [w.rsplit(BREAK, 1) for w in own.labels.to_pylist()]
+        names = [lang_and_word(w) for w in own.labels.to_pylist()]
         found = []
         for phrases, count in spelled(own.levels()):
             phrases, count, length = phrases[count > 0], count[count > 0].tolist(), phrases.shape[1]
@@ -469,7 +483,7 @@ def mine_phrases(docs: DataFrame, least: int = 10, longest: int = LONGEST, cover
                 score, _, left, right = min((1_000_000 * a * a // (l * r), k, l, r) for k, (l, r) in enumerate(cuts))
                 spell = lambda i, j: b" ".join(names[w][1] for w in words[i:j]).decode()
                 covered = [spell(i, j) for i, j in inner if j - i > 1 and 100 * a >= cover_percent * inner[i, j][row]]
-                found.append((names[words[0]][0].decode(), spell(0, length), a, left, right, score, covered))
+                found.append((names[words[0]][0], spell(0, length), a, left, right, score, covered))
         kinds = [pa.string()] * 2 + [pa.int64()] * 4 + [pa.list_(pa.string())]
         columns = list(zip(*found)) if found else [[] for _ in kinds]
         return pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds)], [c.split()[0] for c in FOUND.split(", ")])

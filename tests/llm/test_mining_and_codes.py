@@ -92,6 +92,22 @@ def test_cutting_searches_levels_in_their_own_type(monkeypatch):
     assert set(kinds) == {(np.dtype(np.int32), np.dtype(np.int32))}
 
 
+def test_stored_labels_are_one_text():
+    built = phrases.Transducer.build(pa.array([b"en\na", b"en\nb\x1c"]), phrases.count_phrases(np.array([0, 1]), 2, 3))
+    row = phrases.rows_of([built.row(0, phrases.OWN)])
+    assert row["labels"][0].as_py() == b"en\na en\nb\x1c"
+    assert phrases.Transducer.of_row(row, 0).labels.equals(built.labels)
+    none = phrases.rows_of([phrases.Transducer.build(built.labels[:0], []).row(0, phrases.OWN)])
+    assert len(phrases.Transducer.of_row(none, 0).labels) == 0
+
+
+def test_names_of_languages_may_hold_blanks_and_breaks(spark):
+    # Made-up names: each is a language of its own.
+    langs = ["en us", "en", "us", "a\nb", "a%0Ab", "", "日本 語"]
+    found = phrases.mine_phrases(spark.createDataFrame([(lang, "x y. " * 10) for lang in langs], "lang string, text string"))
+    assert {(r.lang, r.phrase, r.a, r.n) for r in found.collect()} == {(lang, "x y", 10, 20) for lang in langs}
+
+
 def test_hilbert_curve_takes_single_steps():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = curve_packing.hilbert_keys(cells, bits=3)
